@@ -399,3 +399,41 @@ def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     return CAP.dedup_posts(_posts(spark, folder))
 
 
+
+
+# ------------------------------------------------------------ stream semantics over the archive
+
+def final_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (30 s window, community) the rows a 30 s-delay watermarked stream keeps."""
+    from postwatch.operators.lateness import final_counts as kept_counts
+
+    return flatten_window(kept_counts(_posts(spark, folder), 30, 3, 30))
+
+
+def late_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a 30 s-delay watermarked stream drops as late, with the rejecting watermark."""
+    from postwatch.operators.lateness import late_posts as dropped
+
+    return dropped(_posts(spark, folder), 30, 3, 30)
+
+
+def stream_new_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts not already emitted for their id within the last hour of arrival."""
+    from postwatch.operators.dedup import first_within
+
+    return first_within(_posts(spark, folder), 1.0)
+
+
+def running_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Final state of the running 3 s counts: each window's last update."""
+    counts = windowed_counts(_posts(spark, folder).select("ts"), [], 3)
+    return flatten_window(counts)
+
+
+def chained_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine mentions packed per 3 s window, count descending then community ascending."""
+    rows = C.community_mentions(_posts(spark, folder), FINE)
+    packed = M.collect_window(
+        rows, {"community": F.col("community"), "count": F.col("count")}, [-F.col("count"), F.col("community")]
+    )
+    return flatten_window(packed)

@@ -1,0 +1,78 @@
+"""Jobs that run a checkpointed stream over the archive, stop it and restart it.
+
+The archive is landed as Parquet files in two parts split at the median
+arrival time; the stream processes the first part, stops, and restarts from
+its checkpoint when the second part lands.  Landing files, checkpoints and
+outputs live under the session's ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postwatch.functions.time import flatten_window
+from postwatch.profiles import FINE
+from postwatch.schema import NSFW_COUNT_BATCH, WORD_COUNT_BATCH
+from postwatch.sources import tables as TB
+from postwatch.streaming import jobs as S
+from postwatch.streaming.feeds import metrics_stream
+
+
+def _split_point(posts: DataFrame):
+    """Median arrival time, one scalar computed by a distributed approximate quantile."""
+    return posts.agg(F.percentile_approx("arrived_at", 0.5, 1000).alias("m")).first()["m"]
+
+
+def _land(posts: DataFrame, landing: str, condition) -> None:
+    posts.filter(condition).sortWithinPartitions("arrived_at").write.mode("append").parquet(landing)
+
+
+def resume_after_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per (3 s window, NSFW label), counted by a stream that stops and restarts midway.
+
+    The stream keeps no watermark (no row is late) and writes each
+    micro-batch's updated counts under its batch id; a replayed batch
+    overwrites its own folder, so every row is counted once.  The result is
+    the newest count per (window, label).
+    """
+    posts = TB.read_posts(spark, folder)
+    base = S.job_folder(spark, "resume")
+    landing, checkpoint, out = (os.path.join(base, p) for p in ("landing", "checkpoint", "out"))
+    split = _split_point(posts)
+    _land(posts, landing, F.col("arrived_at") < F.lit(split))
+    for phase in (1, 2):
+        if phase == 2:
+            _land(posts, landing, F.col("arrived_at") >= F.lit(split))
+        stream = S.read_posts_stream(spark, landing, max_files_per_trigger=2)
+        S.run_available(
+            S.labelled_counts(stream, 3), checkpoint, output_mode="update", foreach_batch=S.batch_upserts(out)
+        )
+    state = S.latest_state(spark, out, ["window", "label"])
+    return flatten_window(state).select("window_start", "window_end", "label", "count")
+
+
+def exactly_once_metric_topic(spark: SparkSession, folder: str, delay_seconds: int = 3600) -> DataFrame:
+    """Fine word-count and NSFW-count messages written once each to a folder sink across a restart.
+
+    Spark's file sink logs the files of every committed micro-batch and
+    ignores uncommitted ones on read, so a batch retried after a failure or
+    a restart never shows twice.  The input ends with a closing row so the
+    last windows are emitted.
+    """
+    posts = TB.read_posts(spark, folder)
+    base = S.job_folder(spark, "metric-topic")
+    landing, checkpoint, sink = (os.path.join(base, p) for p in ("landing", "checkpoint", "sink"))
+    split = _split_point(posts)
+    _land(posts, landing, F.col("arrived_at") < F.lit(split))
+    for phase in (1, 2):
+        if phase == 2:
+            _land(posts, landing, F.col("arrived_at") >= F.lit(split))
+            last = posts.agg(F.max("ts")).first()[0]
+            S.closing_row(spark, last).write.mode("append").parquet(landing)
+        stream = S.read_posts_stream(spark, landing, max_files_per_trigger=4)
+        messages = metrics_stream(stream, FINE, (WORD_COUNT_BATCH, NSFW_COUNT_BATCH), delay_seconds)
+        S.run_available(messages, checkpoint, path=sink, file_format="parquet")
+    return spark.read.parquet(sink).select("type", "window_start", "window_end", "key", "value")
