@@ -17,10 +17,15 @@ from postwatch.functions.time import window_index, window_of
 
 
 def trigger_watermarks(
-    posts: DataFrame, trigger_seconds: int = 3, delay_seconds: int = 30
+    posts: DataFrame, trigger_seconds: int = 3, delay_seconds: int = 30, lag_triggers: int = 1
 ) -> DataFrame:
     """One row per trigger holding rows: ``trigger`` and its ``watermark`` (null for the first).
 
+    ``lag_triggers`` 1 takes the largest ``ts`` of all earlier triggers.
+    Spark's streaming aggregate checks late rows against the watermark of
+    the micro-batch before (and closes windows with the current one), which
+    is ``lag_triggers`` 2 when every trigger is one micro-batch.
+
     The table has one row per non-empty trigger, so its size is the arrival
     span over the trigger length, not the row count; the running max over it
     is a single ordered pass.
@@ -28,7 +33,7 @@ def trigger_watermarks(
     per_trigger = posts.groupBy(window_index("arrived_at", trigger_seconds).alias("trigger")).agg(
         F.max("ts").alias("max_ts")
     )
-    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -lag_triggers)
     return per_trigger.select(
         "trigger",
         (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
@@ -36,7 +41,11 @@ def trigger_watermarks(
 
 
 def with_lateness(
-    posts: DataFrame, window_seconds: int = 30, trigger_seconds: int = 3, delay_seconds: int = 30
+    posts: DataFrame,
+    window_seconds: int = 30,
+    trigger_seconds: int = 3,
+    delay_seconds: int = 30,
+    lag_triggers: int = 1,
 ) -> DataFrame:
     """Adds ``window``, ``watermark`` and ``late`` to every post row.
 
@@ -44,7 +53,7 @@ def with_lateness(
     it once its measured size is under the broadcast threshold and shuffles
     otherwise.
     """
-    marks = trigger_watermarks(posts, trigger_seconds, delay_seconds)
+    marks = trigger_watermarks(posts, trigger_seconds, delay_seconds, lag_triggers)
     rows = posts.withColumn("trigger", window_index("arrived_at", trigger_seconds)).withColumn(
         "window", window_of("ts", window_seconds)
     )
@@ -54,18 +63,26 @@ def with_lateness(
 
 
 def final_counts(
-    posts: DataFrame, window_seconds: int = 30, trigger_seconds: int = 3, delay_seconds: int = 30
+    posts: DataFrame,
+    window_seconds: int = 30,
+    trigger_seconds: int = 3,
+    delay_seconds: int = 30,
+    lag_triggers: int = 1,
 ) -> DataFrame:
     """Kept rows per (window, community): what the watermarked stream emits once, final."""
-    kept = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds).filter(~F.col("late"))
+    kept = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds, lag_triggers).filter(~F.col("late"))
     return kept.groupBy("window", "community").agg(F.count(F.lit(1)).alias("count"))
 
 
 def late_posts(
-    posts: DataFrame, window_seconds: int = 30, trigger_seconds: int = 3, delay_seconds: int = 30
+    posts: DataFrame,
+    window_seconds: int = 30,
+    trigger_seconds: int = 3,
+    delay_seconds: int = 30,
+    lag_triggers: int = 1,
 ) -> DataFrame:
     """Rows dropped as late, with the watermark that rejected them."""
-    late = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds).filter(F.col("late"))
+    late = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds, lag_triggers).filter(F.col("late"))
     return late.select("id", "ts", "arrived_at", "community", "watermark")
 
 
