@@ -8,7 +8,7 @@ in the metric feed may be JSON integers or strings of decimal digits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -27,6 +27,18 @@ def parse(text: Column) -> Column:
     return F.when(complete, F.try_parse_json(text))
 
 
+def with_parsed(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
+    """Adds ``name``, the parsed ``text``, computed once per row.
+
+    Columns derived from a parsed value are cheap, but a filter on them is
+    pushed below the projection that parses, and the parse is then repeated
+    for every reference in the predicate.  Producing the parsed value as the
+    output of a one-element ``inline`` generator keeps it in one place:
+    predicates on generator output stay above the generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+
+
 def kind(v: Column) -> Column:
     """Upper-case type name of a VARIANT: OBJECT<...>, ARRAY<...>, STRING, BIGINT, BOOLEAN, VOID..."""
     return F.schema_of_variant(v)

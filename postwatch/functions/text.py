@@ -49,6 +49,29 @@ def word_pieces(text: Column) -> Column:
     return F.split(strip_control(F.lower(text)), WORD_DELIMITERS, -1)
 
 
+def kept_words(text: Column, trim: bool, min_len: int, max_len: int) -> Column:
+    """Array of the pieces of ``text`` (stripped again when ``trim``) of ``min_len..max_len`` UTF-16 units.
+
+    The strip and the length test run inside array lambdas, where each piece
+    is bound once; as separate columns after an explode, the optimizer would
+    push the length filter below the strip and repeat the strip for every
+    reference.
+    """
+    pieces = word_pieces(text)
+    if trim:
+        pieces = F.transform(pieces, strip_control)
+    return F.filter(pieces, lambda w: utf16_length(w).between(min_len, max_len))
+
+
+def kept_words_with_position(text: Column, trim: bool, min_len: int, max_len: int) -> Column:
+    """As ``kept_words``, as structs of ``position`` (1-based index among all pieces) and ``word``."""
+    pieces = F.transform(
+        word_pieces(text),
+        lambda w, i: F.struct((i + 1).cast("int").alias("position"), (strip_control(w) if trim else w).alias("word")),
+    )
+    return F.filter(pieces, lambda p: utf16_length(p["word"]).between(min_len, max_len))
+
+
 def whitespace_tokens(text: Column) -> Column:
     """Non-empty pieces of ``text`` between runs of ASCII whitespace."""
     return F.filter(F.split(text, WHITESPACE_RUN, -1), lambda t: t != F.lit(""))

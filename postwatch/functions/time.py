@@ -14,27 +14,33 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def window_of(ts: str | Column, seconds: int) -> Column:
-    """Tumbling window struct of ``seconds`` over ``ts``."""
+def window_of(ts: str | Column, seconds: int, offset_us: int = 0) -> Column:
+    """Tumbling window struct of ``seconds`` over ``ts``; windows start ``offset_us`` after epoch multiples."""
+    if offset_us:
+        return F.window(ts, f"{seconds} seconds", startTime=f"{offset_us % (seconds * MICROS)} microseconds").alias("window")
     return F.window(ts, f"{seconds} seconds").alias("window")
 
 
-def window_from_index(idx: Column, seconds: int) -> Column:
-    """The window struct whose start is ``idx * seconds`` after the epoch."""
+def window_from_index(idx: Column, seconds: int, offset_us: int = 0) -> Column:
+    """The window struct whose start is ``idx * seconds`` (plus the offset) after the epoch."""
     us = seconds * MICROS
+    off = offset_us % us
     return F.struct(
-        F.timestamp_micros(idx * F.lit(us)).alias("start"),
-        F.timestamp_micros((idx + 1) * F.lit(us)).alias("end"),
+        F.timestamp_micros(idx * F.lit(us) + F.lit(off)).alias("start"),
+        F.timestamp_micros((idx + 1) * F.lit(us) + F.lit(off)).alias("end"),
     ).alias("window")
 
 
-def window_index(ts: str | Column, seconds: int) -> Column:
-    """Epoch-aligned window number of ``ts``."""
+def window_index(ts: str | Column, seconds: int, offset_us: int = 0) -> Column:
+    """Window number of ``ts`` (epoch-aligned unless an offset is given)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * MICROS)).cast("long")
+    us = seconds * MICROS
+    shifted = F.unix_micros(ts) - F.lit(offset_us % us)
+    # An exact multiple of the window length divides without rounding.
+    return ((shifted - F.pmod(shifted, F.lit(us))) / F.lit(us)).cast("long")
 
 
-def window_grid(df: DataFrame, seconds: int, ts: str = "ts") -> DataFrame:
+def window_grid(df: DataFrame, seconds: int, ts: str = "ts", offset_us: int = 0) -> DataFrame:
     """Every window from the one holding the earliest ``ts`` to the one holding the latest.
 
     The bounds come from one global min/max aggregate (partial per task, one
@@ -43,11 +49,11 @@ def window_grid(df: DataFrame, seconds: int, ts: str = "ts") -> DataFrame:
     count.  An empty input gives no windows.
     """
     bounds = df.agg(
-        F.min(window_index(ts, seconds)).alias("lo"),
-        F.max(window_index(ts, seconds)).alias("hi"),
+        F.min(window_index(ts, seconds, offset_us)).alias("lo"),
+        F.max(window_index(ts, seconds, offset_us)).alias("hi"),
     )
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("idx")).select(
-        window_from_index(F.col("idx"), seconds)
+        window_from_index(F.col("idx"), seconds, offset_us)
     )
 
 

@@ -46,9 +46,9 @@ def post_rate(posts: DataFrame, profile: Profile = COARSE) -> DataFrame:
     return counts.withColumn("duration", F.lit(size))
 
 
-def posts_per_minute(posts: DataFrame, ts: str = "ts") -> DataFrame:
+def posts_per_minute(posts: DataFrame, ts: str = "ts", offset_us: int = 0) -> DataFrame:
     """Posts per 60 s window for every minute of the range, with the window end as ``HH:mm``."""
-    counts = counts_with_empty_windows(posts.select(ts), 60, ts=ts)
+    counts = counts_with_empty_windows(posts.select(ts), 60, ts=ts, offset_us=offset_us)
     return counts.withColumn("duration", F.lit(60)).withColumn("time", hhmm(F.col("window.end")))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,42 +9,41 @@ ARCHIVE_COLUMNS = ["id", "ts", "arrived_at", "community", "nsfw", "title", "auth
 TIE_BREAK = ["nsfw", "title", "author", "self_text", "ts", "community"]
 
 
-def _greedy(hours: float):
-    horizon = pd.Timedelta(hours=hours)
-
-    def keep(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["arrived_at", "_tie"], kind="mergesort")
-        kept, last = [], None
-        for i, t in enumerate(pdf["arrived_at"]):
-            if last is None or t - last > horizon:
-                kept.append(i)
-                last = t
-        return pdf.iloc[kept][ARCHIVE_COLUMNS]
-
-    return keep
-
-
 def first_within(posts: DataFrame, hours: float = 1.0) -> DataFrame:
     """Rows not preceded, within ``hours`` of arrival, by an emitted row of the same id.
 
     A row is emitted unless an earlier emitted row of its id arrived at most
-    ``hours`` before it; dropped rows do not extend that span.  A row whose
-    previous row of the same id arrived more than ``hours`` earlier is
-    emitted for sure, so only runs of closely spaced repeats (sessions) need
-    the sequential rule; those are resolved per (id, session) group with
-    pandas, everything else stays in the JVM.
+    ``hours`` before it; dropped rows do not extend that span.  Rows of equal
+    arrival time are taken in the order nsfw, title, author, self_text, ts,
+    community (nulls first).
+
+    A row whose previous row of the same id arrived more than ``hours``
+    earlier is emitted for sure, so only runs of closely spaced repeats (a
+    session) need the sequential rule.  Each session is sorted and folded
+    with ``aggregate``, keeping a row when it arrived more than ``hours``
+    after the last kept one; everything runs in the JVM.
     """
+    horizon = int(hours * 3600 * 1_000_000)
     order = Window.partitionBy("id").orderBy("arrived_at", *TIE_BREAK)
-    previous = F.lag(F.unix_micros("arrived_at")).over(order)
-    gap = F.unix_micros("arrived_at") - previous
-    starts = F.when(previous.isNull() | (gap > F.lit(int(hours * 3600 * 1_000_000))), 1).otherwise(0)
+    ms = F.unix_micros("arrived_at")
+    previous = F.lag(ms).over(order)
+    starts = F.when(previous.isNull() | (ms - previous > F.lit(horizon)), 1).otherwise(0)
     marked = posts.select(*ARCHIVE_COLUMNS).withColumn("_start", starts)
     marked = marked.withColumn("session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    sizes = marked.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("id", "session")))
-    single = sizes.filter(F.col("_size") == 1).select(*ARCHIVE_COLUMNS)
-    runs = sizes.filter(F.col("_size") > 1).withColumn(
-        "_tie", F.dense_rank().over(Window.partitionBy("id", "session", "arrived_at").orderBy(*TIE_BREAK))
+    sized = marked.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("id", "session")))
+    single = sized.filter(F.col("_size") == 1).select(*ARCHIVE_COLUMNS)
+
+    runs = sized.filter(F.col("_size") > 1).select(
+        "id", "session",
+        F.struct(ms.alias("us"), *TIE_BREAK, F.struct(*ARCHIVE_COLUMNS).alias("row")).alias("e"),
     )
-    schema = posts.select(*ARCHIVE_COLUMNS).schema
-    resolved = runs.groupBy("id", "session").applyInPandas(_greedy(hours), schema)
-    return single.unionByName(resolved)
+    sessions = runs.groupBy("id", "session").agg(F.sort_array(F.collect_list("e")).alias("rows"))
+    row_type = runs.schema["e"].dataType["row"].dataType
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(f"array<{row_type.simpleString()}>").alias("kept"))
+
+    def step(acc, e):
+        take = acc["last"].isNull() | (e["us"] - acc["last"] > F.lit(horizon))
+        return F.when(take, F.struct(e["us"].alias("last"), F.array_append(acc["kept"], e["row"]).alias("kept"))).otherwise(acc)
+
+    kept = sessions.select(F.explode(F.aggregate("rows", start, step)["kept"]).alias("r")).select("r.*")
+    return single.unionByName(kept)

@@ -27,8 +27,9 @@ def history_rows(messages: DataFrame) -> DataFrame:
     offset wins.  ``day`` is the UTC date of ``window_start``.
     """
     m = messages.filter(F.col("type").isin(COUNT_STREAM, POSTS_PER_MINUTE))
-    v = J.parse(F.col("value"))
-    parsed = m.select("topic", "type", "window_start", "window_end", "offset", v.alias("v"))
+    parsed = J.with_parsed(
+        m.select("topic", "type", "window_start", "window_end", "offset", "value"), F.col("value")
+    ).drop("value")
     parsed = parsed.filter(J.is_object(F.col("v"))).select(
         "topic", "type", "window_start", "window_end", "offset",
         J.as_integer(J.field(F.col("v"), "$.data.count")).alias("count"),

@@ -105,8 +105,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     is a JSON object and, for list tags, ``data.data`` is a list (empty lists
     are valid).
     """
-    v = J.parse(F.col("value"))
-    df = messages.withColumn("v", v)
+    df = J.with_parsed(messages, F.col("value"))
     is_list_tag = F.col("type").isin(*LIST_TAGS)
     valid = (
         F.col("type").isin(*KNOWN_TAGS)
@@ -128,7 +127,7 @@ def set_aside_reason(type_col: Column, v: Column) -> Column:
 
 def set_aside_metrics(messages: DataFrame) -> DataFrame:
     """The messages ``route_metrics`` does not route, with a reason."""
-    parsed = messages.withColumn("v", J.parse(F.col("value")))
+    parsed = J.with_parsed(messages, F.col("value"))
     reason = set_aside_reason(F.col("type"), F.col("v"))
     return parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("v")
 

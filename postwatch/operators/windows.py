@@ -11,18 +11,28 @@ from postwatch.functions.time import window_grid, window_of
 
 
 def windowed_counts(
-    df: DataFrame, keys: Sequence[str | Column], seconds: int, ts: str = "ts", name: str = "count"
+    df: DataFrame,
+    keys: Sequence[str | Column],
+    seconds: int,
+    ts: str = "ts",
+    name: str = "count",
+    offset_us: int = 0,
 ) -> DataFrame:
     """Rows per (window, *keys); one row per group holding at least one row.
 
     Planned as a partial aggregate in every task and a final one after the
     shuffle, so a hot key costs one row per task, not one task for the key.
     """
-    return df.groupBy(window_of(ts, seconds), *keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(window_of(ts, seconds, offset_us), *keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def counts_with_empty_windows(
-    df: DataFrame, seconds: int, ts: str = "ts", span: DataFrame | None = None, name: str = "count"
+    df: DataFrame,
+    seconds: int,
+    ts: str = "ts",
+    span: DataFrame | None = None,
+    name: str = "count",
+    offset_us: int = 0,
 ) -> DataFrame:
     """Rows per window for every window from the earliest to the latest ``ts`` of ``span``.
 
@@ -31,8 +41,8 @@ def counts_with_empty_windows(
     ``span`` (default ``df``) sets the range of windows.
     """
     span = df if span is None else span
-    data = df.select(window_of(ts, seconds), F.lit(1).alias("weight"))
-    grid = window_grid(span, seconds, ts).select("window", F.lit(0).alias("weight"))
+    data = df.select(window_of(ts, seconds, offset_us), F.lit(1).alias("weight"))
+    grid = window_grid(span, seconds, ts, offset_us).select("window", F.lit(0).alias("weight"))
     return (
         data.unionByName(grid)
         .groupBy("window")

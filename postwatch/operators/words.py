@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from postwatch.functions.text import (
     EMAIL_PATTERN,
     URL_PATTERN,
-    strip_control,
-    utf16_length,
+    kept_words,
+    kept_words_with_position,
     whitespace_tokens,
-    word_pieces,
 )
 from postwatch.functions.time import window_of
 from postwatch.operators.counts import eligible_posts
@@ -29,12 +28,10 @@ def tokenize_posts(posts: DataFrame, profile: Profile = COARSE, *keep: str) -> D
     rows.
     """
     cols = list(keep) or ["id", "ts"]
-    pieces = posts.select(*cols, F.posexplode(word_pieces(F.col("self_text"))).alias("pos", "word"))
-    word = strip_control(F.col("word")) if profile.trim_tokens else F.col("word")
-    return (
-        pieces.select(*cols, (F.col("pos") + 1).cast("int").alias("position"), word.alias("word"))
-        .filter(utf16_length(F.col("word")).between(profile.min_word_len, profile.max_word_len))
+    tokens = kept_words_with_position(
+        F.col("self_text"), profile.trim_tokens, profile.min_word_len, profile.max_word_len
     )
+    return posts.select(*cols, F.inline(tokens))
 
 
 def word_counts(posts: DataFrame, profile: Profile = COARSE, seconds: int | None = None) -> DataFrame:
@@ -46,12 +43,7 @@ def word_counts(posts: DataFrame, profile: Profile = COARSE, seconds: int | None
     """
     seconds = profile.keyed_window if seconds is None else seconds
     eligible = eligible_posts(posts, profile).select("ts", "self_text")
-    words = eligible.select(
-        window_of("ts", seconds), F.explode(word_pieces(F.col("self_text"))).alias("word")
-    )
-    if profile.trim_tokens:
-        words = words.select("window", strip_control(F.col("word")).alias("word"))
-    words = words.filter(utf16_length(F.col("word")).between(profile.min_word_len, profile.max_word_len))
+    words = eligible.select(window_of("ts", seconds), F.explode(profile_words(profile)).alias("word"))
     return (
         words.groupBy("window", "word")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -59,11 +51,16 @@ def word_counts(posts: DataFrame, profile: Profile = COARSE, seconds: int | None
     )
 
 
+def profile_words(profile: Profile, text: str = "self_text") -> F.Column:
+    """The kept words of ``text`` under ``profile`` as an array."""
+    return kept_words(F.col(text), profile.trim_tokens, profile.min_word_len, profile.max_word_len)
+
+
 def _pattern_tokens(posts: DataFrame, pattern: str) -> DataFrame:
-    tokens = posts.select("id", F.explode(whitespace_tokens(F.col("self_text"))).alias("token"))
+    matches = F.filter(whitespace_tokens(F.col("self_text")), lambda t: t.rlike(pattern))
+    tokens = posts.select("id", F.explode(matches).alias("token"))
     return (
-        tokens.filter(F.col("token").rlike(pattern))
-        .groupBy("id", "token")
+        tokens.groupBy("id", "token")
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
@@ -89,10 +86,7 @@ def frequent_words(
     no extra scan is needed.  Exact counts satisfy any error bound a sketch
     would be held to.
     """
-    words = posts.select(window_of("ts", seconds), F.explode(word_pieces(F.col("self_text"))).alias("word"))
-    if profile.trim_tokens:
-        words = words.select("window", strip_control(F.col("word")).alias("word"))
-    words = words.filter(utf16_length(F.col("word")).between(profile.min_word_len, profile.max_word_len))
+    words = posts.select(window_of("ts", seconds), F.explode(profile_words(profile)).alias("word"))
     counts = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
     totals = counts.groupBy("window").agg(F.sum("count").alias("tokens"))
     return (

@@ -39,6 +39,11 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_posts(spark, folder)
 
 
+def _text_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts for jobs whose work is per-row text processing, spread over all cores."""
+    return TB.spread(TB.read_posts(spark, folder), "id")
+
+
 # ------------------------------------------------------------ count metrics
 
 def post_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,22 +186,22 @@ def rate_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Coarse word counts per 30 s window."""
-    return flatten_window(W.word_counts(_posts(spark, folder), COARSE))
+    return flatten_window(W.word_counts(_text_posts(spark, folder), COARSE))
 
 
 def word_counts_fine(spark: SparkSession, folder: str) -> DataFrame:
     """Fine word counts per 3 s window."""
-    return flatten_window(W.word_counts(_posts(spark, folder), FINE))
+    return flatten_window(W.word_counts(_text_posts(spark, folder), FINE))
 
 
 def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept token of every post under the fine rules, with its piece position."""
-    return W.tokenize_posts(_posts(spark, folder), FINE, "id", "ts")
+    return W.tokenize_posts(_text_posts(spark, folder), FINE, "id", "ts")
 
 
 def word_count_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Coarse word counts packed per 30 s window, every window of the range."""
-    posts = _posts(spark, folder)
+    posts = _text_posts(spark, folder)
     rows = W.word_counts(posts, COARSE)
     from postwatch.functions.time import window_grid
 
@@ -211,23 +216,23 @@ def word_count_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_words(spark: SparkSession, folder: str, max_count: int = 0) -> DataFrame:
     """Fine words ranked per window by count, then word; ``max_count`` 0 keeps all."""
-    wc = flatten_window(W.word_counts(_posts(spark, folder), FINE))
+    wc = flatten_window(W.word_counts(_text_posts(spark, folder), FINE))
     return R.rank_within(wc, ["window_start"], "word", limit=max_count)
 
 
 def email_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-token e-mail addresses per post id."""
-    return W.email_tokens(_posts(spark, folder))
+    return W.email_tokens(_text_posts(spark, folder))
 
 
 def url_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-token URLs per post id."""
-    return W.url_tokens(_posts(spark, folder))
+    return W.url_tokens(_text_posts(spark, folder))
 
 
 def approx_top_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Words at 0.1% or more of an hour's fine tokens, with their counts."""
-    return flatten_window(W.frequent_words(_posts(spark, folder), FINE, 3600, 0.001))
+    return flatten_window(W.frequent_words(_text_posts(spark, folder), FINE, 3600, 0.001))
 
 
 # ------------------------------------------------------------ feeds
@@ -239,17 +244,17 @@ def coarse_metric_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def fine_metric_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Word-count and NSFW-count messages per 3 s window (fine, as switched on)."""
-    return metrics_pipeline(_posts(spark, folder), FINE, SWITCHED_ON["fine"])
+    return metrics_pipeline(_text_posts(spark, folder), FINE, SWITCHED_ON["fine"])
 
 
 def full_coarse_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All six coarse message types over one input."""
-    return metrics_pipeline(_posts(spark, folder), COARSE)
+    return metrics_pipeline(_text_posts(spark, folder), COARSE)
 
 
 def full_fine_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All five fine message types over one input."""
-    return metrics_pipeline(_posts(spark, folder), FINE)
+    return metrics_pipeline(_text_posts(spark, folder), FINE)
 
 
 # ------------------------------------------------------------ reading the metric feed
@@ -359,7 +364,7 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ records and listings
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return TB.read_post_records(spark, folder)
+    return TB.spread(TB.read_post_records(spark, folder), "offset")
 
 
 def ingest_post_records(spark: SparkSession, folder: str) -> DataFrame:

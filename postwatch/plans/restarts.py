@@ -72,7 +72,7 @@ def exactly_once_metric_topic(spark: SparkSession, folder: str, delay_seconds: i
             _land(posts, landing, F.col("arrived_at") >= F.lit(split))
             last = posts.agg(F.max("ts")).first()[0]
             S.closing_row(spark, last).write.mode("append").parquet(landing)
-        stream = S.read_posts_stream(spark, landing, max_files_per_trigger=4)
+        stream = S.read_posts_stream(spark, landing, max_files_per_trigger=None)
         messages = metrics_stream(stream, FINE, (WORD_COUNT_BATCH, NSFW_COUNT_BATCH), delay_seconds)
         S.run_available(messages, checkpoint, path=sink, file_format="parquet")
     return spark.read.parquet(sink).select("type", "window_start", "window_end", "key", "value")

@@ -70,9 +70,7 @@ def _fields(v: Column) -> dict[str, Column]:
 def with_decoding(raw: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed value) and ``reason`` (null when the record decodes)."""
     text = _text(F.col("value"))
-    utf8 = F.is_valid_utf8(text)
-    v = F.when(utf8, J.parse(text))
-    df = raw.withColumn("v", v)
+    df = J.with_parsed(raw, F.when(F.is_valid_utf8(text), text))
     f = _fields(F.col("v"))
     kinds = {k: J.kind(c) for k, c in f.items()}
     missing = F.lit(False)

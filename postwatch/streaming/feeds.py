@@ -13,9 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.functions.text import strip_control, utf16_length, word_pieces
 from postwatch.functions.time import window_of
 from postwatch.operators import counts as C
+from postwatch.operators.words import profile_words
 from postwatch.operators.messages import list_payload, merge_metrics, to_messages
 from postwatch.profiles import FINE, Profile
 from postwatch.schema import COUNT_STREAM, NSFW_COUNT_BATCH, REDDIT_MENTIONS_BATCH, WORD_COUNT_BATCH
@@ -31,11 +31,8 @@ def _pack(rows: DataFrame, item: dict, order: list) -> DataFrame:
 def word_stream(stream: DataFrame, profile: Profile) -> DataFrame:
     size = profile.keyed_window
     words = C.eligible_posts(stream, profile).select(
-        window_of("ts", size), F.explode(word_pieces(F.col("self_text"))).alias("word")
+        window_of("ts", size), F.explode(profile_words(profile)).alias("word")
     )
-    if profile.trim_tokens:
-        words = words.select("window", strip_control(F.col("word")).alias("word"))
-    words = words.filter(utf16_length(F.col("word")).between(profile.min_word_len, profile.max_word_len))
     counts = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
     kept = counts.filter(F.col("count") >= profile.min_word_count)
     packed = _pack(kept, {"word": F.col("word"), "count": F.col("count")}, [-F.col("count"), F.col("word")])
