@@ -89,3 +89,27 @@ def test_first_within_stream_equals_batch(spark, scratch, name):
     key = ["id", "arrived_at"]
     assert_same_rows(spark_rows(got.select(*key)), spark_rows(expected.select(*key)))
     assert expected.count() == expected.select(*key).distinct().count()
+
+
+def test_coarse_feed_stream_equals_batch(spark, scratch):
+    import json
+
+    from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
+    from postwatch.profiles import COARSE
+    from postwatch.streaming.coarse import coarse_feed_stream, read_feed
+
+    posts = spark.read.parquet(_source())
+    landing = os.path.join(scratch, "landing")
+    write_triggers(pq.read_table(_source()), landing, "ts", 3600)
+    _close(spark, posts, landing)
+    sink = os.path.join(scratch, "sink")
+    coarse_feed_stream(S.read_posts_stream(spark, landing, 2), sink, os.path.join(scratch, "ck"), 0)
+    got = {(r.type, r.window_start): (r.key, json.loads(r.value)) for r in read_feed(spark, sink).collect()}
+    exp = {(r.type, r.window_start): (r.key, json.loads(r.value))
+           for r in metrics_pipeline(posts, COARSE, SWITCHED_ON["coarse"]).collect()}
+    assert len(got) == read_feed(spark, sink).count()
+    for k, (key, v) in exp.items():
+        if v["type"] == "NSFW_COUNT_BATCH":
+            v["data"]["data"].sort(key=lambda i: i["key"])
+            got[k][1]["data"]["data"].sort(key=lambda i: i["key"])
+    assert got == exp
