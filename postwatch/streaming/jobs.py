@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -232,3 +232,63 @@ def closing_row(spark: SparkSession, after_ts, schema: str = ARCHIVE_DDL) -> Dat
 def labelled_counts(stream: DataFrame, seconds: int = 3) -> DataFrame:
     """Posts per (window, NSFW label) with no watermark: every row counts, none is late."""
     return C.label_nsfw(stream).groupBy(window_of("ts", seconds), "label").agg(F.count(F.lit(1)).alias("count"))
+
+
+def new_posts_stream(captures: DataFrame, community: str = "all", hold_hours: float = 24.0) -> DataFrame:
+    """Each post of a stream of listing captures once, when first seen.
+
+    An id is remembered for ``hold_hours`` of capture time after it was
+    first seen (the state then expires with the watermark), which must
+    exceed the time a post stays in the listing.  Within one micro-batch
+    the row kept for a new id is one of that batch's captures of it.
+    """
+    rows = captures if community == "all" else captures.filter(F.col("community") == F.lit(community))
+    seconds = int(hold_hours * 3600)
+    return (
+        rows.withWatermark("captured_at", f"{seconds} seconds")
+        .dropDuplicatesWithinWatermark(["id"])
+        .select("id", "ts", "community", "nsfw", "title", "author", "self_text", F.col("captured_at").alias("first_seen"))
+    )
+
+
+def metric_headers() -> Column:
+    """Kafka headers naming a message's type and window start, so readers can drop repeats."""
+    return F.array(
+        F.struct(F.lit("type").alias("key"), F.col("type").cast("binary").alias("value")),
+        F.struct(
+            F.lit("window_start").alias("key"),
+            F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").cast("binary").alias("value"),
+        ),
+    )
+
+
+def write_metrics_stream(
+    messages: DataFrame,
+    checkpoint: str,
+    *,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+    path: str | None = None,
+) -> StreamingQuery:
+    """Writes a message stream to one metric topic, or to a folder, from a checkpoint.
+
+    The folder sink writes each message exactly once across restarts.
+    Spark's Kafka sink is at-least-once, so each record carries its type
+    and window start as headers for readers to drop a repeat.  Returns the
+    running query.
+    """
+    w = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if bootstrap_servers:
+        records = messages.select(
+            F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+            metric_headers().alias("headers"),
+        )
+        w = (
+            records.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+        )
+    elif path:
+        w = w.format("parquet").option("path", path)
+    else:
+        raise ValueError("give bootstrap_servers and topic, or path")
+    return w.start()

@@ -113,3 +113,40 @@ def test_coarse_feed_stream_equals_batch(spark, scratch):
             v["data"]["data"].sort(key=lambda i: i["key"])
             got[k][1]["data"]["data"].sort(key=lambda i: i["key"])
     assert got == exp
+
+
+def test_new_posts_stream_keeps_each_id_once(spark, scratch):
+    from postwatch.sources.captures import new_posts_feed
+
+    src = os.path.join(data_folder("sf0.01"), "listing_captures.parquet")
+    captures = spark.read.parquet(src)
+    landing = os.path.join(scratch, "landing")
+    write_triggers(pq.read_table(src), landing, "captured_at", 600)
+    schema = captures.schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    out = os.path.join(scratch, "out")
+    S.run_available(S.new_posts_stream(stream), os.path.join(scratch, "ck"), path=out)
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("id").distinct().count() == captures.select("id").distinct().count()
+    first = new_posts_feed(captures).select("id", "first_seen")
+    assert_same_rows(spark_rows(got.select("id", "first_seen")), spark_rows(first))
+
+
+def test_metric_stream_to_folder(spark, scratch):
+    from postwatch.streaming.feeds import metrics_stream
+
+    posts = spark.read.parquet(_source())
+    landing = os.path.join(scratch, "landing")
+    write_triggers(pq.read_table(_source()), landing, "ts", 3600)
+    _close(spark, posts, landing)
+    q = S.write_metrics_stream(
+        metrics_stream(S.read_posts_stream(spark, landing, None), FINE), os.path.join(scratch, "ck"),
+        path=os.path.join(scratch, "sink"),
+    )
+    q.processAllAvailable()
+    q.stop()
+    from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
+
+    got = spark.read.parquet(os.path.join(scratch, "sink"))
+    exp = metrics_pipeline(posts, FINE, SWITCHED_ON["fine"])
+    assert_same_rows(spark_rows(got.select("type", "window_start", "key")), spark_rows(exp.select("type", "window_start", "key")))
