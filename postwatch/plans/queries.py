@@ -8,7 +8,7 @@ their documented order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.time import flatten_window
@@ -156,13 +156,17 @@ def top_communities(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def top_communities_share(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Top communities with the share of the window's SFW posts each holds."""
-    posts = _posts(spark, folder)
-    top = top_communities(spark, folder, k)
-    per_window = flatten_window(
-        windowed_counts(C.sfw_posts(posts).select("ts"), [], COARSE.keyed_window, name="window_posts")
-    ).select("window_start", "window_posts")
-    return top.join(per_window, "window_start").select(
+    """Top communities with the share of the window's SFW posts each holds.
+
+    A window's SFW posts are the sum of its mention counts (each folded
+    community holds one post), so the total comes from the same rows, with
+    no second scan or join.
+    """
+    m = flatten_window(C.community_mentions(_posts(spark, folder), COARSE))
+    with_total = m.withColumn("window_posts", F.sum("count").over(Window.partitionBy("window_start")))
+    named = with_total.filter(F.col("community") != F.lit(COARSE.fold_label))
+    top = R.rank_within(named, ["window_start"], "community", limit=k)
+    return top.select(
         *WINDOW, "community", "count", "position", "window_posts",
         F.try_divide(F.col("count").cast("double"), F.col("window_posts")).alias("share"),
     )

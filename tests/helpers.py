@@ -37,7 +37,7 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, bytearray):
         return bytes(v)
     try:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from postwatch.plans import queries as Q
+from postwatch.plans import arrival, queries, restarts
 from postwatch.plans.oracles import reference_sql
 from tests.conftest import data_folder
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -10,10 +10,17 @@ from tests.helpers import assert_same_rows, duck_rows, spark_rows
 SQL = reference_sql()
 
 
+def job(name):
+    for module in (queries, restarts, arrival):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, name, folder):
     path = data_folder(folder)
-    df = getattr(Q, name)(spark, path)
+    df = job(name)(spark, path)
     expected = duck_rows(path, SQL[name])
     assert_same_rows(spark_rows(df), expected)
