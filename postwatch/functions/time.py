@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def window_of(ts: str | Column, seconds: int, offset_us: int = 0) -> Column:
-    """Tumbling window struct of ``seconds`` over ``ts``; windows start ``offset_us`` after epoch multiples."""
+def window_of(ts: str | Column, seconds: int, offset_us: int = 0, slide: int | None = None) -> Column:
+    """Window struct of ``seconds`` over ``ts``; windows start ``offset_us`` after epoch multiples.
+
+    With ``slide`` shorter than ``seconds`` the windows overlap and a row
+    falls in several; by default they tumble.
+    """
+    if slide is not None and slide != seconds:
+        return F.window(
+            ts, f"{seconds} seconds", f"{slide} seconds", f"{offset_us % (slide * MICROS)} microseconds"
+        ).alias("window")
     if offset_us:
         return F.window(ts, f"{seconds} seconds", startTime=f"{offset_us % (seconds * MICROS)} microseconds").alias("window")
     return F.window(ts, f"{seconds} seconds").alias("window")

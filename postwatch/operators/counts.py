@@ -17,6 +17,16 @@ from postwatch.profiles import COARSE, Profile
 from postwatch.schema import NOT_NSFW, NSFW
 
 
+def project_posts(posts: DataFrame, *cols: str) -> DataFrame:
+    """``ts`` and the columns a metric needs; the scan then reads only those."""
+    return posts.select("ts", *cols)
+
+
+def repeated_keys(counts: DataFrame, min_count: int = 2, count: str = "count") -> DataFrame:
+    """Drops keys seen fewer than ``min_count`` times in their window (a HAVING clause)."""
+    return counts.filter(F.col(count) >= min_count)
+
+
 def sfw_posts(posts: DataFrame) -> DataFrame:
     """Posts whose NSFW flag is false."""
     return posts.filter(~F.col("nsfw"))

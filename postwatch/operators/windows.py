@@ -17,13 +17,14 @@ def windowed_counts(
     ts: str = "ts",
     name: str = "count",
     offset_us: int = 0,
+    slide: int | None = None,
 ) -> DataFrame:
     """Rows per (window, *keys); one row per group holding at least one row.
 
     Planned as a partial aggregate in every task and a final one after the
     shuffle, so a hot key costs one row per task, not one task for the key.
     """
-    return df.groupBy(window_of(ts, seconds, offset_us), *keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(window_of(ts, seconds, offset_us, slide), *keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def counts_with_empty_windows(

@@ -10,6 +10,7 @@ from postwatch.functions.text import (
     URL_PATTERN,
     kept_words,
     kept_words_with_position,
+    utf16_length,
     whitespace_tokens,
 )
 from postwatch.functions.time import window_of
@@ -34,6 +35,11 @@ def tokenize_posts(posts: DataFrame, profile: Profile = COARSE, *keep: str) -> D
     return posts.select(*cols, F.inline(tokens))
 
 
+def filter_token_length(tokens: DataFrame, min_len: int, max_len: int, word: str = "word") -> DataFrame:
+    """Token rows whose length in UTF-16 code units is ``min_len..max_len`` inclusive."""
+    return tokens.filter(utf16_length(F.col(word)).between(min_len, max_len))
+
+
 def word_counts(posts: DataFrame, profile: Profile = COARSE, seconds: int | None = None) -> DataFrame:
     """Occurrences of each word per window; only words seen ``min_word_count`` times or more.
 

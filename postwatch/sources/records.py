@@ -63,15 +63,23 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _fields(v: Column) -> dict[str, Column]:
-    return {name: J.field(v, f"$.{name}") for name in REQUIRED}
+def _path(name: str, field_map: dict[str, str] | None) -> str:
+    return "$." + ((field_map or {}).get(name, name))
 
 
-def with_decoding(raw: DataFrame) -> DataFrame:
-    """Adds ``v`` (the parsed value) and ``reason`` (null when the record decodes)."""
+def _fields(v: Column, field_map: dict[str, str] | None = None) -> dict[str, Column]:
+    return {name: J.field(v, _path(name, field_map)) for name in REQUIRED}
+
+
+def with_decoding(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
+    """Adds ``v`` (the parsed value) and ``reason`` (null when the record decodes).
+
+    ``field_map`` maps post columns to the JSON field names of the wire
+    format when they differ (for example ``{"community": "subreddit"}``).
+    """
     text = _text(F.col("value"))
     df = J.with_parsed(raw, F.when(F.is_valid_utf8(text), text))
-    f = _fields(F.col("v"))
+    f = _fields(F.col("v"), field_map)
     kinds = {k: J.kind(c) for k, c in f.items()}
     missing = F.lit(False)
     for c in f.values():
@@ -91,22 +99,26 @@ def with_decoding(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def decode_posts(raw: DataFrame) -> DataFrame:
+def decode_posts(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """Typed posts of the records that decode, with the record's position and broker time.
 
     Text fields are taken when they are JSON strings (escapes decoded,
     nothing trimmed), else null.
     """
-    d = with_decoding(raw).filter(F.col("reason").isNull())
+    d = with_decoding(raw, field_map).filter(F.col("reason").isNull())
     v = F.col("v")
+
+    def text(name: str) -> Column:
+        return J.as_string(J.field(v, _path(name, field_map)))
+
     return d.select(
-        J.as_string(J.field(v, "$.id")).alias("id"),
-        J.as_string(J.field(v, "$.ts")).try_cast("timestamp").alias("ts"),
-        J.as_string(J.field(v, "$.community")).alias("community"),
-        F.variant_get(J.field(v, "$.nsfw"), "$", "boolean").alias("nsfw"),
-        J.as_string(J.field(v, "$.title")).alias("title"),
-        J.as_string(J.field(v, "$.author")).alias("author"),
-        J.as_string(J.field(v, "$.self_text")).alias("self_text"),
+        text("id").alias("id"),
+        text("ts").try_cast("timestamp").alias("ts"),
+        text("community").alias("community"),
+        F.variant_get(J.field(v, _path("nsfw", field_map)), "$", "boolean").alias("nsfw"),
+        text("title").alias("title"),
+        text("author").alias("author"),
+        text("self_text").alias("self_text"),
         "topic",
         "partition",
         "offset",
@@ -119,9 +131,9 @@ def error_message(reason: Column) -> Column:
     return F.to_json(F.struct(F.lit(ERROR).alias("type"), F.struct(reason.alias("error")).alias("data")))
 
 
-def quarantine_records(raw: DataFrame) -> DataFrame:
+def quarantine_records(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """Every record that does not decode, unchanged, with a reason and an ERROR message."""
-    d = with_decoding(raw).filter(F.col("reason").isNotNull())
+    d = with_decoding(raw, field_map).filter(F.col("reason").isNotNull())
     return d.select(
         "topic", "partition", "offset", "value", "reason", error_message(F.col("reason")).alias("message")
     )

@@ -81,3 +81,20 @@ def write_ingest_batch(raw: DataFrame, posts_path: str, rejects_path: str, batch
         REC.quarantine_records(raw).write.mode("overwrite").parquet(os.path.join(rejects_path, part))
     finally:
         raw.unpersist()
+
+
+def write_metrics(
+    messages: DataFrame,
+    *,
+    path: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+) -> None:
+    """Writes a batch of metric messages to one topic (key and value as bytes) or appends them to a folder."""
+    if bootstrap_servers:
+        records = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        REC.write_records(records, topic=topic, bootstrap_servers=bootstrap_servers)
+    elif path:
+        messages.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give path, or bootstrap_servers and topic")

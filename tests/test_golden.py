@@ -139,3 +139,19 @@ def test_first_within_hour(spark):
 def test_fine_share_windows(posts):
     got = table(C.nsfw_share(posts, 3, False), "window_start", "value", "total")
     assert got == [(at(0), 1, 4), (at(3), 0, 1), (at(9), 0, 1), (at(27), 0, 1), (at(30), 0, 2), (at(123), 1, 1)]
+
+
+def test_sliding_windows_count_a_post_in_each(posts):
+    from postwatch.operators.windows import windowed_counts
+
+    got = table(windowed_counts(posts.filter("id = 'p01'"), [], 30, slide=10), "window_start", "count")
+    assert got == [(at(-20), 1), (at(-10), 1), (at(0), 1)]
+
+
+def test_repeated_keys_and_token_length(spark, posts):
+    from postwatch.operators.counts import repeated_keys
+
+    counts = C.community_counts(posts, 30)
+    assert {r.community for r in repeated_keys(counts).collect()} == {"alpha", "delta", "beta"}
+    tokens = W.tokenize_posts(posts, FINE.with_(min_word_len=1))
+    assert {r.word for r in W.filter_token_length(tokens, 5, 5).collect()} == {"spark", "tools", "hello"}

@@ -159,3 +159,16 @@ def test_publish_round_trip(spark):
         "id", "ts", "community", "nsfw", "title", "author", "self_text"
     )
     assert_same_rows(spark_rows(back), spark_rows(keep))
+
+
+def test_field_map_reads_other_wire_names(spark):
+    value = b'{"id": "a", "created": "2024-06-01T00:00:00Z", "subreddit": "c", "over_18": false, "selftext": "x"}'
+    raw = spark.createDataFrame(
+        [(None, value, "submissions", 0, 1, dt.datetime(2024, 6, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    names = {"ts": "created", "community": "subreddit", "nsfw": "over_18", "self_text": "selftext"}
+    post = REC.decode_posts(raw, names).first()
+    assert (post.id, post.community, post.nsfw, post.self_text) == ("a", "c", False, "x")
+    assert REC.quarantine_records(raw, names).count() == 0
+    assert REC.quarantine_records(raw).first().reason == "missing_field"
