@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postwatch.functions.time import flatten_window
+from postwatch.functions.time import flatten_window, window_of
 from postwatch.operators import counts as C
 from postwatch.operators import messages as M
 from postwatch.operators import rank as R
@@ -446,3 +446,51 @@ def chained_mentions(spark: SparkSession, folder: str) -> DataFrame:
         rows, {"community": F.col("community"), "count": F.col("count")}, [-F.col("count"), F.col("community")]
     )
     return flatten_window(packed)
+
+
+# ------------------------------------------------------------ monitoring
+
+def arrival_lag_hourly(spark: SparkSession, folder: str, delay_seconds: int = 30) -> DataFrame:
+    """Per hour of ``ts``: posts, arrival lag quantiles and how many a watermark delay would drop.
+
+    Lag is ``arrived_at - ts`` in seconds (negative under clock skew).  The
+    quantiles come from ``percentile_approx`` (one bounded sketch per hour,
+    merged across tasks); ``over_delay`` counts posts arriving more than
+    ``delay_seconds`` after their time, the ones a watermark of that delay
+    risks dropping.
+    """
+    posts = _posts(spark, folder)
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    rows = posts.select(window_of("ts", 3600), lag.alias("lag"))
+    q = F.percentile_approx("lag", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), 10000)
+    agg = rows.groupBy("window").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("lag") < 0).alias("early"),
+        F.count_if(F.col("lag") > delay_seconds).alias("over_delay"),
+        q.alias("q"),
+        F.max("lag").alias("max_lag_s"),
+    )
+    return flatten_window(agg).select(
+        *WINDOW, "posts", "early", "over_delay",
+        F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p95_lag_s"), F.col("q")[2].alias("p99_lag_s"),
+        "max_lag_s",
+    )
+
+
+def listing_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct version (title, author, self_text) of a post across listing captures.
+
+    One row per (id, version) with the first and last capture showing it and
+    how many captures did; ``version`` numbers the versions of an id by first
+    appearance, so a post edited once has versions 1 and 2.
+    """
+    caps = TB.read_listing_captures(spark, folder)
+    versions = caps.groupBy("id", "title", "author", "self_text").agg(
+        F.min("captured_at").alias("first_seen"),
+        F.max("captured_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("captures"),
+    )
+    order = Window.partitionBy("id").orderBy("first_seen", "title", "author", "self_text")
+    return versions.withColumn("version", F.row_number().over(order).cast("int")).select(
+        "id", "version", "title", "author", "self_text", "first_seen", "last_seen", "captures"
+    )
