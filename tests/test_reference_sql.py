@@ -2,7 +2,7 @@
 
 import pytest
 
-from postwatch.plans import arrival, queries, restarts
+from postwatch.plans import arrival, queries
 from postwatch.plans.oracles import reference_sql
 from tests.conftest import data_folder
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -11,7 +11,7 @@ SQL = reference_sql()
 
 
 def job(name):
-    for module in (queries, restarts, arrival):
+    for module in (queries, arrival):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
