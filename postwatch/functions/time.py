@@ -51,16 +51,16 @@ def window_index(ts: str | Column, seconds: int, offset_us: int = 0) -> Column:
 def window_grid(df: DataFrame, seconds: int, ts: str = "ts", offset_us: int = 0) -> DataFrame:
     """Every window from the one holding the earliest ``ts`` to the one holding the latest.
 
-    The bounds come from one global min/max aggregate (partial per task, one
-    row to merge), so the grid costs a pruned scan of one column.  Its size is
-    the time span divided by the window length and does not grow with the row
-    count.  An empty input gives no windows.
+    The bounds are one global min/max of the raw ``ts`` (partial per task,
+    one row to merge), so the grid costs a pruned scan of one column; grids
+    of different window sizes over the same input share that aggregate, and
+    Spark reuses its exchange within one plan.  The grid's size is the time
+    span divided by the window length and does not grow with the row count.
+    An empty input gives no windows.
     """
-    bounds = df.agg(
-        F.min(window_index(ts, seconds, offset_us)).alias("lo"),
-        F.max(window_index(ts, seconds, offset_us)).alias("hi"),
-    )
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("idx")).select(
+    bounds = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
+    lo, hi = window_index(F.col("lo"), seconds, offset_us), window_index(F.col("hi"), seconds, offset_us)
+    return bounds.select(F.explode(F.sequence(lo, hi)).alias("idx")).select(
         window_from_index(F.col("idx"), seconds, offset_us)
     )
 
