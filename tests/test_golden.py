@@ -155,3 +155,26 @@ def test_repeated_keys_and_token_length(spark, posts):
     assert {r.community for r in repeated_keys(counts).collect()} == {"alpha", "delta", "beta"}
     tokens = W.tokenize_posts(posts, FINE.with_(min_word_len=1))
     assert {r.word for r in W.filter_token_length(tokens, 5, 5).collect()} == {"spark", "tools", "hello"}
+
+
+def test_first_within_large_sessions_match_the_fold(spark):
+    import os
+
+    from tests.conftest import data_folder
+
+    posts = spark.read.parquet(os.path.join(data_folder("odd"), "posts.parquet"))
+    folded = D.first_within(posts, 1.0)
+    rounds = D.first_within(posts, 1.0, max_id_rows=1)
+    cols = ["id", "arrived_at", "title", "self_text"]
+    assert sorted(folded.select(*cols).collect()) == sorted(rounds.select(*cols).collect())
+
+
+def test_first_within_flood_of_copies(spark):
+    # Invented flood: one post re-delivered every 10 minutes for 5 hours, plus two other posts.
+    rows = [("hot", T0, T0 + dt.timedelta(minutes=10 * i), "c", False, "t", None, None) for i in range(31)]
+    rows += [("a", T0, T0, "c", False, None, None, None), ("b", T0, T0 + dt.timedelta(hours=2), "c", True, "x", None, "y")]
+    df = spark.createDataFrame(rows, "id string, ts timestamp, arrived_at timestamp, community string, "
+                                     "nsfw boolean, title string, author string, self_text string")
+    got = sorted((r.id, r.arrived_at) for r in D.first_within(df, 1.0, max_id_rows=5).collect())
+    hot = [T0 + dt.timedelta(minutes=m) for m in (0, 70, 140, 210, 280)]
+    assert got == sorted([("hot", t) for t in hot] + [("a", T0), ("b", T0 + dt.timedelta(hours=2))])
