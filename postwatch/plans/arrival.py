@@ -53,11 +53,12 @@ def live_arrival_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Replay of the live micro-batch metrics over the record archive.
 
     Decoded records are timed by their broker timestamp; windows begin at
-    the first record's timestamp, as a job started then would have them.
+    the first record's timestamp (decodable or not: the job starts when it
+    reads its first record), as a job started then would have them.
     """
-    posts = REC.decode_posts(TB.read_post_records(spark, folder))
-    timed = assign_time(posts, "record")
-    start = timed.agg(F.min(F.unix_micros("ts"))).first()[0]
+    raw = TB.read_post_records(spark, folder)
+    start = raw.agg(F.min(F.unix_micros("timestamp"))).first()[0]
+    timed = assign_time(REC.decode_posts(TB.spread(raw, "offset")), "record")
     return arrival_messages(timed.select(*POST_FIELDS), int(start or 0))
 
 

@@ -17,13 +17,14 @@ def test_replay_counts_every_record_once(spark):
     msgs = AR.live_arrival_metrics(spark, path).collect()
     decoded = Q.ingest_post_records(spark, path)
     n = decoded.count()
-    first = decoded.agg(F.min("record_ts")).first()[0]
+    first = spark.read.parquet(os.path.join(path, "post_records.parquet")).agg(F.min("timestamp")).first()[0]
     minute = [m for m in msgs if m.type == "POSTS_PER_MINUTE"]
     nsfw = [m for m in msgs if m.type == "NSFW_COUNT_BATCH"]
     assert sum(json.loads(m.value)["data"]["count"] for m in minute) == n
     assert sum(i["value"] for m in nsfw for i in json.loads(m.value)["data"]["data"]) == n
-    assert min(m.window_start for m in minute) == first
-    assert min(m.window_start for m in nsfw) == first
+    assert min(m.window_start for m in minute) <= first < min(m.window_end for m in minute)
+    assert all(((m.window_start - first).total_seconds() % 60) == 0 for m in minute)
+    assert all(((m.window_start - first).total_seconds() % 30) == 0 for m in nsfw)
     starts = sorted(m.window_start for m in minute)
     assert all((b - a).total_seconds() == 60 for a, b in zip(starts, starts[1:]))
 
