@@ -109,6 +109,7 @@ def test_reject_summary_sums_to_quarantine(spark):
     assert {r.reason for r in summary.collect()} <= set(REC.REASONS)
 
 
+# Made-up records for the test, several deliberately corrupted.
 @pytest.mark.parametrize(
     "value,reason",
     [
@@ -162,6 +163,7 @@ def test_publish_round_trip(spark):
 
 
 def test_field_map_reads_other_wire_names(spark):
+    # A made-up record using other field names.
     value = b'{"id": "a", "created": "2024-06-01T00:00:00Z", "subreddit": "c", "over_18": false, "selftext": "x"}'
     raw = spark.createDataFrame(
         [(None, value, "submissions", 0, 1, dt.datetime(2024, 6, 1))],

@@ -53,6 +53,7 @@ def test_url_tokens(spark, folder):
 
 
 def _posts(spark, texts):
+    """Posts with made-up texts (addresses and URLs included) for the test."""
     rows = [(f"p{i}", "2024-01-01 00:00:00", "c", False, t) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "id string, ts string, community string, nsfw boolean, self_text string") \
         .withColumn("ts", F.col("ts").cast("timestamp"))
@@ -83,6 +84,7 @@ def test_null_text_gives_no_tokens(spark):
     assert W.tokenize_posts(df, FINE).count() == 0
 
 
+# Made-up addresses for the test.
 @pytest.mark.parametrize(
     "token,is_email",
     [
