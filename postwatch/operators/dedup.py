@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwatch.session import checkpoint_root
+
 ARCHIVE_COLUMNS = ["id", "ts", "arrived_at", "community", "nsfw", "title", "author", "self_text"]
 TIE_BREAK = ["nsfw", "title", "author", "self_text", "ts", "community"]
 
@@ -60,6 +62,7 @@ def _by_rounds(rows: DataFrame, horizon: int) -> DataFrame:
     the first.  Rows and each round's result are checkpointed to the
     session's checkpoint dir, so every round reads materialized data.
     """
+    checkpoint_root(rows.sparkSession)
     entries = _entries(rows).checkpoint()
     first = entries.groupBy("id").agg(F.min("e").alias("k")).checkpoint()
     kept = [first.select("k.row")]
@@ -95,6 +98,7 @@ def first_within(posts: DataFrame, hours: float = 1.0, max_id_rows: int = 100_00
     hot_ids = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_id_rows).select("id")
     if not hot_ids.limit(1).count():
         return _by_sessions(rows, horizon)
+    checkpoint_root(rows.sparkSession)
     hot_ids = hot_ids.checkpoint()
     cold = rows.join(hot_ids, "id", "left_anti")
     hot = rows.join(hot_ids, "id", "left_semi")

@@ -26,10 +26,17 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
     A large input already has far more splits than cores and is returned
     as it is; a small one (a single row group, say) would otherwise run its
-    per-row work in one task.
+    per-row work in one task.  Sessions that expose no SparkContext (Spark
+    Connect) get the input unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
+        return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, key)
 

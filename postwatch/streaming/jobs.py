@@ -11,8 +11,6 @@ rule the built-ins cannot state (keep a post once per hour of arrival).
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from postwatch import session
 from postwatch.functions.time import window_of
 from postwatch.operators import counts as C
 from postwatch.operators.dedup import ARCHIVE_COLUMNS, TIE_BREAK
@@ -30,27 +29,8 @@ from postwatch.schema import ARCHIVE_DDL
 
 # ------------------------------------------------------------ folders
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When it is unset and Spark runs in local mode, a folder of this machine
-    is taken and set as the checkpoint dir; on a cluster it must be set.
-    """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    if spark.sparkContext.master.startswith("local"):
-        d = tempfile.mkdtemp(prefix="postwatch-")
-        spark.sparkContext.setCheckpointDir(d)
-        return d
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-
-
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), "postwatch", f"{name}-{uuid.uuid4().hex}")
+checkpoint_root = session.checkpoint_root
+job_folder = session.job_folder
 
 
 # ------------------------------------------------------------ sources
