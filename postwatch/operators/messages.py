@@ -37,6 +37,7 @@ def collect_window(
     item: dict[str, Column],
     order: Sequence[Column],
     grid: DataFrame | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Packs all rows of a window into one ordered ``data`` array of ``item`` structs.
 
@@ -44,9 +45,15 @@ def collect_window(
     descending).  Windows of ``grid`` without rows get an empty list: their
     null elements are skipped by ``collect_list``, so the fill needs no join.
     The list of a window is built in the task that owns the window after one
-    shuffle on ``window``.
+    shuffle on ``window``.  A positive ``limit`` keeps the first ``limit``
+    items of each window; the cut is a per-window top-k that Spark applies in
+    every task before the shuffle, so a window's list never has to be
+    gathered whole.
     """
     sort_fields = [o.alias(f"_k{i}") for i, o in enumerate(order)]
+    if limit and limit > 0:
+        rank = F.row_number().over(Window.partitionBy("window").orderBy(*order))
+        rows = rows.withColumn("_rank", rank).filter(F.col("_rank") <= limit).drop("_rank")
     elem = F.struct(*sort_fields, F.struct(*[c.alias(n) for n, c in item.items()]).alias("item"))
     data = rows.select("window", elem.alias("e"))
     if grid is not None:

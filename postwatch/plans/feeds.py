@@ -32,7 +32,7 @@ def _grid(posts: DataFrame, profile: Profile, seconds: int) -> DataFrame | None:
     return window_grid(posts.select("ts"), seconds) if profile.fill_empty else None
 
 
-def rate_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def rate_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     rate = C.post_rate(posts, profile)
     if profile.quoted_rate:
         payload = F.struct(
@@ -43,51 +43,55 @@ def rate_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     return to_messages(rate, COUNT_STREAM, payload, profile.rate_key)
 
 
-def minute_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def minute_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     ppm = C.posts_per_minute(posts)
     return to_messages(ppm, POSTS_PER_MINUTE, F.struct("count", "duration", "time"), profile.rate_key)
 
 
-def mentions_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def mentions_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     rows = C.community_mentions(posts, profile)
     packed = collect_window(
         rows,
         {"subreddit": F.col("community"), "count": F.col("count")},
         [F.when(F.col("community") == profile.fold_label, 0).otherwise(1), -F.col("count"), F.col("community")],
         _grid(posts, profile, profile.keyed_window),
+        max_items,
     )
     return to_messages(packed, REDDIT_MENTIONS_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
-def distribution_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def distribution_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     rows = C.posts_distribution(posts, profile)
     packed = collect_window(
         rows,
         {"subreddit": F.col("label"), "count": F.col("count")},
         [F.col("n_posts")],
         _grid(posts, profile, profile.keyed_window),
+        max_items,
     )
     return to_messages(packed, REDDIT_POSTS_PROPORTION, list_payload(profile.keyed_window), profile.list_key)
 
 
-def word_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def word_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     rows = W.word_counts(posts, profile)
     packed = collect_window(
         rows,
         {"word": F.col("word"), "count": F.col("count")},
         [-F.col("count"), F.col("word")],
         _grid(posts, profile, profile.keyed_window),
+        max_items,
     )
     return to_messages(packed, WORD_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
-def nsfw_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+def nsfw_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
     rows = C.nsfw_counts(posts, profile)
     packed = collect_window(
         rows,
         {"key": F.col("label"), "value": F.col("count")},
         [F.col("label")],
         _grid(posts, profile, profile.keyed_window),
+        max_items,
     )
     return to_messages(packed, NSFW_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
@@ -120,12 +124,14 @@ def metrics_pipeline(
     posts: DataFrame,
     profile: Profile = COARSE,
     metrics: Iterable[str | Callable[[DataFrame, Profile], DataFrame]] | None = None,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Runs the chosen metrics over one input and returns one merged message table.
 
     ``metrics`` holds tags of built-in metrics or any callable
     ``(posts, profile) -> messages``; the default is every metric the
-    profile offers.
+    profile offers.  ``max_items`` caps each list message at its first
+    items in message order (default: whole lists).
     """
     chosen = OFFERED[profile.name] if metrics is None else tuple(metrics)
     if not chosen:
@@ -137,5 +143,5 @@ def metrics_pipeline(
         else:
             if m not in OFFERED[profile.name]:
                 raise ValueError(f"{m} is not offered by the {profile.name} profile")
-            parts.append(METRICS[m](posts, profile))
+            parts.append(METRICS[m](posts, profile, max_items))
     return merge_metrics(*parts)

@@ -178,3 +178,16 @@ def test_first_within_flood_of_copies(spark):
     got = sorted((r.id, r.arrived_at) for r in D.first_within(df, 1.0, max_id_rows=5).collect())
     hot = [T0 + dt.timedelta(minutes=m) for m in (0, 70, 140, 210, 280)]
     assert got == sorted([("hot", t) for t in hot] + [("a", T0), ("b", T0 + dt.timedelta(hours=2))])
+
+
+def test_list_cap_keeps_the_first_items(posts):
+    import json
+
+    full = {(r.type, r.window_start): json.loads(r.value) for r in metrics_pipeline(posts, COARSE).collect()}
+    capped = {(r.type, r.window_start): json.loads(r.value) for r in metrics_pipeline(posts, COARSE, max_items=2).collect()}
+    assert capped.keys() == full.keys()
+    for k, v in full.items():
+        if "data" in v["data"] and isinstance(v["data"]["data"], list):
+            assert capped[k]["data"]["data"] == v["data"]["data"][:2]
+        else:
+            assert capped[k] == v
