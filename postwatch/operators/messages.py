@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 from postwatch.functions import json as J
-from postwatch.functions.time import flatten_window, window_grid
+from postwatch.functions.time import flatten_window
 from postwatch.schema import (
     COUNT_STREAM,
     DASHBOARD_ACTION,
@@ -270,14 +270,9 @@ def nsfw_item_share(parsed: DataFrame, target: str = NSFW) -> DataFrame:
     ).withColumn("share", F.try_divide(F.col("value").cast("double"), F.col("total")))
 
 
-def with_grid(df_posts: DataFrame, seconds: int) -> DataFrame:
-    """Every window between the first and the last post (``window`` struct)."""
-    return window_grid(df_posts.select("ts"), seconds)
-
-
 __all__ = [
     "collect_window", "to_messages", "merge_metrics", "dashboard_frames", "parse_messages",
     "route_metrics", "set_aside_metrics", "metric_rows", "latest_metrics", "changed_metrics",
-    "newest_per_window", "nsfw_item_share", "list_payload", "message_value", "with_grid",
+    "newest_per_window", "nsfw_item_share", "list_payload", "message_value",
 ]
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postwatch.functions.time import flatten_window, window_of
+from postwatch.functions.time import flatten_window, window_grid, window_of
 from postwatch.operators import counts as C
+from postwatch.operators import dedup as DEDUP
+from postwatch.operators import lateness as LATE
+from postwatch.operators.history import history_rows
 from postwatch.operators import messages as M
 from postwatch.operators import rank as R
 from postwatch.operators import words as W
@@ -207,8 +210,6 @@ def word_count_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Coarse word counts packed per 30 s window, every window of the range."""
     posts = _text_posts(spark, folder)
     rows = W.word_counts(posts, COARSE)
-    from postwatch.functions.time import window_grid
-
     packed = M.collect_window(
         rows,
         {"word": F.col("word"), "count": F.col("count")},
@@ -355,8 +356,6 @@ def changed_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every rate and per-minute reading per topic, newest offset per window, with its day."""
-    from postwatch.operators.history import history_rows
-
     return history_rows(_messages(spark, folder))
 
 
@@ -414,23 +413,17 @@ def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def final_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per (30 s window, community) the rows a 30 s-delay watermarked stream keeps."""
-    from postwatch.operators.lateness import final_counts as kept_counts
-
-    return flatten_window(kept_counts(_posts(spark, folder), 30, 3, 30))
+    return flatten_window(LATE.final_counts(_posts(spark, folder), 30, 3, 30))
 
 
 def late_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a 30 s-delay watermarked stream drops as late, with the rejecting watermark."""
-    from postwatch.operators.lateness import late_posts as dropped
-
-    return dropped(_posts(spark, folder), 30, 3, 30)
+    return LATE.late_posts(_posts(spark, folder), 30, 3, 30)
 
 
 def stream_new_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts not already emitted for their id within the last hour of arrival."""
-    from postwatch.operators.dedup import first_within
-
-    return first_within(_posts(spark, folder), 1.0)
+    return DEDUP.first_within(_posts(spark, folder), 1.0)
 
 
 def running_rate(spark: SparkSession, folder: str) -> DataFrame:
