@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postwatch import session
@@ -272,3 +272,32 @@ def write_metrics_stream(
     else:
         raise ValueError("give bootstrap_servers and topic, or path")
     return w.start()
+
+
+class LateRowCounter(StreamingQueryListener):
+    """Totals the rows each query's stateful operators dropped as later than the watermark.
+
+    Register it with ``spark.streams.addListener`` before starting the
+    queries; ``dropped(query_id)`` then holds the total over every
+    micro-batch, not only the recent ones a query keeps in memory.
+    """
+
+    def __init__(self) -> None:
+        self._dropped: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._dropped.setdefault(str(event.id), 0)
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        n = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        self._dropped[str(p.id)] = self._dropped.get(str(p.id), 0) + n
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def dropped(self, query_id) -> int:
+        return self._dropped.get(str(query_id), 0)

@@ -1,6 +1,7 @@
 """Streams replayed from files give the same rows as the batch forms of the same rules."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +36,8 @@ def test_final_counts_stream_equals_batch(spark, scratch):
     write_triggers(pq.read_table(_source()), landing, "arrived_at", TRIGGER)
     _close(spark, posts, landing)
     stream = S.read_posts_stream(spark, landing, 1)
+    counter = S.LateRowCounter()
+    spark.streams.addListener(counter)
     q = S.run_available(
         S.final_window_counts(stream, ["community"], 30, 30), os.path.join(scratch, "ck"),
         path=os.path.join(scratch, "out"),
@@ -42,8 +45,14 @@ def test_final_counts_stream_equals_batch(spark, scratch):
     got = flatten_window(spark.read.parquet(os.path.join(scratch, "out")))
     expected = flatten_window(L.final_counts(posts, 30, TRIGGER, 30, lag_triggers=2))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+    late = L.late_posts(posts, 30, TRIGGER, 30, lag_triggers=2).count()
     dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in q.recentProgress)
-    assert dropped == L.late_posts(posts, 30, TRIGGER, 30, lag_triggers=2).count()
+    assert dropped == late
+    deadline = time.time() + 30
+    while counter.dropped(q.id) != late and time.time() < deadline:
+        time.sleep(0.2)
+    spark.streams.removeListener(counter)
+    assert counter.dropped(q.id) == late
 
 
 def test_running_counts_final_state(spark, scratch):
