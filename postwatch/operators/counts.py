@@ -112,6 +112,29 @@ def nsfw_counts(posts: DataFrame, profile: Profile = COARSE) -> DataFrame:
     return windowed_counts(labelled, ["label"], profile.keyed_window)
 
 
+def nsfw_label_list(nsfw: F.Column, not_nsfw: F.Column) -> F.Column:
+    """``[{key, value}]`` of the two labels in name order, a label with no posts left out."""
+    items = F.array(
+        F.struct(F.lit(NOT_NSFW).alias("key"), not_nsfw.cast("long").alias("value")),
+        F.struct(F.lit(NSFW).alias("key"), nsfw.cast("long").alias("value")),
+    )
+    return F.filter(items, lambda x: x["value"] > 0)
+
+
+def nsfw_lists(posts: DataFrame, seconds: int, grid: DataFrame | None = None) -> DataFrame:
+    """Per window, the NSFW-count list in one aggregate (both labels counted conditionally).
+
+    With only two labels there is no need to count per (window, label) and
+    pack in a second shuffle.  Windows of ``grid`` without posts get an
+    empty list.
+    """
+    data = posts.select(window_of("ts", seconds), F.col("nsfw").cast("int").alias("hit"), F.lit(1).alias("weight"))
+    if grid is not None:
+        data = data.unionByName(grid.select("window", F.lit(0).alias("hit"), F.lit(0).alias("weight")))
+    counts = data.groupBy("window").agg(F.sum("hit").alias("n"), F.sum("weight").alias("all"))
+    return counts.select("window", nsfw_label_list(F.col("n"), F.col("all") - F.col("n")).alias("data"))
+
+
 def nsfw_share(posts: DataFrame, seconds: int, every_window: bool, target: str = NSFW) -> DataFrame:
     """NSFW posts (``value``) against all posts (``total``) per window, with ``share``.
 

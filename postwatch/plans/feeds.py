@@ -85,14 +85,9 @@ def word_messages(posts: DataFrame, profile: Profile, max_items: int | None = No
 
 
 def nsfw_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
-    rows = C.nsfw_counts(posts, profile)
-    packed = collect_window(
-        rows,
-        {"key": F.col("label"), "value": F.col("count")},
-        [F.col("label")],
-        _grid(posts, profile, profile.keyed_window),
-        max_items,
-    )
+    packed = C.nsfw_lists(posts.select("ts", "nsfw"), profile.keyed_window, _grid(posts, profile, profile.keyed_window))
+    if max_items and max_items > 0:
+        packed = packed.withColumn("data", F.slice("data", 1, max_items))
     return to_messages(packed, NSFW_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 

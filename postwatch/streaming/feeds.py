@@ -41,8 +41,7 @@ def word_stream(stream: DataFrame, profile: Profile) -> DataFrame:
 
 def nsfw_stream(stream: DataFrame, profile: Profile) -> DataFrame:
     size = profile.keyed_window
-    counts = C.label_nsfw(stream).groupBy(window_of("ts", size), "label").agg(F.count(F.lit(1)).alias("count"))
-    packed = _pack(counts, {"key": F.col("label"), "value": F.col("count")}, [F.col("label")])
+    packed = C.nsfw_lists(stream.select("ts", "nsfw"), size)
     return to_messages(packed, NSFW_COUNT_BATCH, list_payload(size), profile.list_key)
 
 
