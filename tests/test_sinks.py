@@ -86,3 +86,19 @@ def test_streaming_ingest_partitions_records_across_a_restart(spark, scratch):
         spark_rows(got_rejects.select("topic", "partition", "offset", "reason")),
         spark_rows(Q.quarantine_records(spark, data_folder("odd")).select("topic", "partition", "offset", "reason")),
     )
+
+
+def test_batch_metric_and_record_writers_append(spark, scratch):
+    from postwatch.plans.feeds import metrics_pipeline
+    from postwatch.profiles import FINE
+
+    posts = spark.read.parquet(os.path.join(data_folder("sf0.001"), "posts.parquet"))
+    msgs = metrics_pipeline(posts, FINE)
+    path = os.path.join(scratch, "metrics")
+    K.write_metrics(msgs, path=path)
+    assert_same_rows(spark_rows(spark.read.parquet(path)), spark_rows(msgs))
+    records = REC.publish_posts(posts)
+    out = os.path.join(scratch, "records")
+    REC.write_records(records, path=out)
+    REC.write_records(records, path=out)
+    assert spark.read.parquet(out).count() == 2 * posts.count()
