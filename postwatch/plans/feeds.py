@@ -61,14 +61,28 @@ def mentions_messages(posts: DataFrame, profile: Profile, max_items: int | None
 
 
 def distribution_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
-    rows = C.posts_distribution(posts, profile)
-    packed = collect_window(
-        rows,
-        {"subreddit": F.col("label"), "count": F.col("count")},
-        [F.col("n_posts")],
-        _grid(posts, profile, profile.keyed_window),
-        max_items,
+    """One list per window of how many communities had exactly n posts, by n ascending.
+
+    Each window's community counts are collected once and turned into the
+    histogram with array functions, so the list needs one shuffle after the
+    community counts instead of a count per (window, n) and a second pack.
+    """
+    counts = C.community_counts(C.eligible_posts(posts, profile).select("ts", "community"), profile.keyed_window)
+    rows = counts.select("window", F.col("count").alias("n"))
+    grid = _grid(posts, profile, profile.keyed_window)
+    if grid is not None:
+        rows = rows.unionByName(grid.select("window", F.lit(None).cast("long").alias("n")))
+    per_window = rows.groupBy("window").agg(F.collect_list("n").alias("ns"))
+    histogram = F.transform(
+        F.array_sort(F.array_distinct("ns")),
+        lambda n: F.struct(
+            C.distribution_label(n, profile.bucket_prefix).alias("subreddit"),
+            F.size(F.filter("ns", lambda x: x == n)).cast("long").alias("count"),
+        ),
     )
+    if max_items and max_items > 0:
+        histogram = F.slice(histogram, 1, max_items)
+    packed = per_window.select("window", histogram.alias("data"))
     return to_messages(packed, REDDIT_POSTS_PROPORTION, list_payload(profile.keyed_window), profile.list_key)
 
 

@@ -1,6 +1,7 @@
 """Every message of both full feeds unpacks to the rows of the metric it carries."""
 
 import json
+import re
 
 import pytest
 
@@ -51,6 +52,8 @@ def test_coarse_feed_unpacks_to_its_metrics(spark, folder):
             assert items == sorted(items)
         if r.type == "REDDIT_POSTS_PROPORTION":
             assert v["data"]["duration"] == 30
+            ns = [int(re.search(r"with (\d+)", i["subreddit"]).group(1)) for i in v["data"]["data"]]
+            assert ns == sorted(ns) and len(ns) == len(set(ns))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
