@@ -136,7 +136,7 @@ def identify_languages(pages: DataFrame, model: TextLanguages) -> DataFrame:
     fused = votes
     for key in ("host", "domain", "suffix", "declared"):
         fused = fused.join(counts(key), key, "left")
-    everything = counts().first()[0] or [0.0] * n
+    everything = [s or 0.0 for s in counts().first()[0]]
     total = F.array(*map(F.lit, everything))
     prior = F.transform(total, lambda c: (c + 1) / (sum(everything) + n))
 

@@ -25,8 +25,8 @@ from postwatch.llm.text import runs, slices, text_bytes, word_hashes
 WINDOW, STEP = 24, 18
 #: Windows that the network reads side by side; their states stay in the processor's cache.
 SIDE_BY_SIDE = 1024
-#: Labelled texts of each class that a model is fitted to, at most; which ones, a hash decides.
-MAX_TEXTS = 1_500
+#: Clean and toxic texts that a model is fitted to, at most; which ones, a hash decides.
+MAX_TEXTS = (4_500, 1_500)
 #: Windows of one text that a training step reads, at most; each step draws anew.
 STEP_WINDOWS = 48
 #: Words with a vector of their own: the most frequent ones that occur in so many training texts.
@@ -190,7 +190,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, batch: i
                  decay: float = 2e-3, forget: float = 0.3, seed: int = 7) -> ToxicityModel:
     """Fit a network to labelled texts. Without both classes, every score is the share of toxic texts.
 
-    Steps draw both classes alike. The input words that a step forgets at random keep the
+    Steps draw both classes alike; the bias is set back to their true shares at the end. The input words that a step forgets at random keep the
     network from leaning on rare ones.
     """
     model, draw = ToxicityModel(_vocabulary(texts), seed), np.random.default_rng(seed)
@@ -226,19 +226,20 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, batch: i
             second[k] = 0.99 * second[k] + 0.01 * g**2
             move = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
             model.p[k] = (model.p[k] - pace * (move + decay * model.p[k])).astype(np.float32)
+    model.p["bias"] += np.log(len(sides[1]) / len(sides[0]))
     return model
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a network to docs (doc_id, text) with labels (doc_id, toxic: 0 or 1; others are ignored).
 
-    Up to MAX_TEXTS texts of each class are used.
+    Up to MAX_TEXTS texts of both classes are used.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
-    ranked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS) for k in (0, 1)]
+    ranked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS[k]) for k in (0, 1)]
     chosen = F.broadcast(ranked[0].union(ranked[1]))
     found: pd.DataFrame = (docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text")
-                           .orderBy("doc_id", "toxic", "text").limit(2 * MAX_TEXTS).toPandas())
+                           .orderBy("doc_id", "toxic", "text").limit(sum(MAX_TEXTS)).toPandas())
     return fit_toxicity(found["text"].fillna("").tolist(), found["toxic"].to_numpy())
 
 
