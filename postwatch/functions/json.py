@@ -15,16 +15,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not JSON.
+    """Parse JSON text into a VARIANT; null when the text is not one JSON value.
 
-    The parser stops after the first complete value, so text with anything
-    but blanks after a closing brace or bracket is rejected here as well.
+    The parser stops after the first complete value.  So the text is parsed
+    once as the only item of a list and once as the only field of an object:
+    text with anything but blanks after its value breaks one of the two.
     """
-    t = F.rtrim(text)
-    complete = ~(F.startswith(F.ltrim(text), F.lit("{")) & ~F.endswith(t, F.lit("}"))) & ~(
-        F.startswith(F.ltrim(text), F.lit("[")) & ~F.endswith(t, F.lit("]"))
-    )
-    return F.when(complete, F.try_parse_json(text))
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(item.isNotNull(), field(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v"))
 
 
 def with_parsed(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
@@ -34,8 +32,10 @@ def with_parsed(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
     pushed below the projection that parses, and the parse is then repeated
     for every reference in the predicate.  Producing the parsed value as the
     output of a one-element ``inline`` generator keeps it in one place:
-    predicates on generator output stay above the generator.
+    predicates on generator output stay above the generator.  Of a repeated
+    key the last value counts, which Spark allows by a session setting.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
 
 

@@ -16,13 +16,14 @@ WHITESPACE_RUN = "[\\t\\n\\u000B\\f\\r ]+"
 
 # A whole-token e-mail address, local@domain.  An atom is one or more
 # characters other than ( ) < > @ , ; : \ " . [ ] space and U+0000..U+001F;
-# the local part is dot-joined atoms or a quoted string, the domain is
+# Repeats are possessive, so long tokens need no backtracking.
+# The local part is dot-joined atoms or a quoted string, the domain is
 # dot-joined atoms or a bracketed literal.
-_ATOM = '[^()<>@,;:\\\\".\\[\\] \\x00-\\x1F]+'
-_QUOTED = '"(?:[^"\\\\\\r]|\\\\.)*"'
-_LITERAL = "\\[(?:[^\\[\\]\\\\\\r]|\\\\.)*\\]"
+_ATOM = '[^()<>@,;:\\\\".\\[\\] \\x00-\\x1F]++'
+_QUOTED = '"(?:[^"\\\\\\r]++|\\\\.)*+"'
+_LITERAL = "\\[(?:[^\\[\\]\\\\\\r]++|\\\\.)*+\\]"
 EMAIL_PATTERN = (
-    f"\\A(?:{_ATOM}(?:\\.{_ATOM})*|{_QUOTED})@(?:{_ATOM}(?:\\.{_ATOM})*|{_LITERAL})\\z"
+    f"\\A(?:{_ATOM}(?:\\.{_ATOM})*+|{_QUOTED})@(?:{_ATOM}(?:\\.{_ATOM})*+|{_LITERAL})\\z"
 )
 
 # A whole-token URL: lower-case http, https, ftp or file scheme, "://", then

@@ -56,11 +56,18 @@ def window_grid(df: DataFrame, seconds: int, ts: str = "ts", offset_us: int = 0)
     of different window sizes over the same input share that aggregate, and
     Spark reuses its exchange within one plan.  The grid's size is the time
     span divided by the window length and does not grow with the row count.
-    An empty input gives no windows.
+    Days are listed first and dealt to tasks, which list the windows of each
+    day, so no array holds more than one day.  An empty input gives no windows.
     """
+    per_day = max(1, 86_400 // seconds)
     bounds = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
-    lo, hi = window_index(F.col("lo"), seconds, offset_us), window_index(F.col("hi"), seconds, offset_us)
-    return bounds.select(F.explode(F.sequence(lo, hi)).alias("idx")).select(
+    lo, hi = (window_index(F.col(c), seconds, offset_us).alias(c) for c in ("lo", "hi"))
+    day = lambda c: F.floor(F.col(c) / F.lit(per_day))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = bounds.select(lo, hi).select("lo", "hi", F.explode(F.sequence(day("lo"), day("hi"))).alias("day"))
+    first = F.col("day") * per_day
+    windows = F.sequence(F.greatest("lo", first), F.least("hi", first + (per_day - 1)))
+    return days.repartition(tasks, "day").select(F.explode(windows).alias("idx")).select(
         window_from_index(F.col("idx"), seconds, offset_us)
     )
 

@@ -5,82 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwatch.session import checkpoint_root
-
 ARCHIVE_COLUMNS = ["id", "ts", "arrived_at", "community", "nsfw", "title", "author", "self_text"]
 TIE_BREAK = ["nsfw", "title", "author", "self_text", "ts", "community"]
 
 
-def _entries(rows: DataFrame) -> DataFrame:
-    """Rows as sortable entries: arrival µs, tie-break columns, then the row itself."""
-    return rows.select(
-        "id",
-        F.struct(F.unix_micros("arrived_at").alias("us"), *TIE_BREAK, F.struct(*ARCHIVE_COLUMNS).alias("row")).alias("e"),
-    )
-
+def _kept_times(times: DataFrame, horizon: int) -> DataFrame:
+    """Of distinct rows (_key, _us), those more than ``horizon`` after the last kept one of their key.
 
-def _by_sessions(rows: DataFrame, horizon: int) -> DataFrame:
-    """Kept rows of ids small enough to sort: sessions of close repeats folded in order.
-
-    A row whose previous row of the same id arrived more than ``horizon``
-    earlier is kept for sure, so only runs of closely spaced repeats (a
-    session) need the sequential rule; each is sorted and folded with
-    ``aggregate``, keeping a row when it arrived more than ``horizon`` after
-    the last kept one.
+    A row after a gap of more than ``horizon`` is kept whatever came before
+    it, and starts a session.  Within a session the rule is sequential, so
+    its times, 8 bytes each, are folded in order.
     """
-    order = Window.partitionBy("id").orderBy("arrived_at", *TIE_BREAK)
-    us = F.unix_micros("arrived_at")
-    previous = F.lag(us).over(order)
-    starts = F.when(previous.isNull() | (us - previous > F.lit(horizon)), 1).otherwise(0)
-    marked = rows.withColumn("_start", starts)
-    marked = marked.withColumn("session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    sized = marked.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("id", "session")))
-    single = sized.filter(F.col("_size") == 1).select(*ARCHIVE_COLUMNS)
-    runs = sized.filter(F.col("_size") > 1).select(
-        "id", "session",
-        F.struct(us.alias("us"), *TIE_BREAK, F.struct(*ARCHIVE_COLUMNS).alias("row")).alias("e"),
-    )
-    sessions = runs.groupBy("id", "session").agg(F.sort_array(F.collect_list("e")).alias("rows"))
-    row_type = runs.schema["e"].dataType["row"].dataType
-    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(f"array<{row_type.simpleString()}>").alias("kept"))
-
-    def step(acc, e):
-        take = acc["last"].isNull() | (e["us"] - acc["last"] > F.lit(horizon))
-        return F.when(take, F.struct(e["us"].alias("last"), F.array_append(acc["kept"], e["row"]).alias("kept"))).otherwise(acc)
+    order = Window.partitionBy("_key").orderBy("_us")
+    gap = F.col("_us") - F.lag("_us").over(order)
+    marked = times.withColumn("_start", F.when(F.coalesce(gap <= horizon, F.lit(False)), 0).otherwise(1))
+    marked = marked.withColumn("_session", F.sum("_start").over(order))
+    sessions = marked.groupBy("_key", "_session").agg(F.array_sort(F.collect_list("_us")).alias("all"))
 
-    kept = sessions.select(F.explode(F.aggregate("rows", start, step)["kept"]).alias("r")).select("r.*")
-    return single.unionByName(kept)
+    def step(kept, us):
+        return F.when(us - F.element_at(kept, -1) > F.lit(horizon), F.array_append(kept, us)).otherwise(kept)
 
-
-def _by_rounds(rows: DataFrame, horizon: int) -> DataFrame:
-    """Kept rows of hot ids, found one per id per round, never gathered in one place.
-
-    Each round joins the id's rows with its last kept time (one row per hot
-    id, broadcast) and takes the first row more than ``horizon`` later with a
-    partial-then-final ``min``, so a hot id's rows stay spread over all
-    tasks.  An id whose rows span D needs at most D / horizon rounds after
-    the first.  Rows and each round's result are checkpointed to the
-    session's checkpoint dir, so every round reads materialized data.
-    """
-    checkpoint_root(rows.sparkSession)
-    entries = _entries(rows).checkpoint()
-    first = entries.groupBy("id").agg(F.min("e").alias("k")).checkpoint()
-    kept = [first.select("k.row")]
-    frontier = first.select("id", F.col("k.us").alias("last"))
-    span = entries.groupBy("id").agg((F.max("e.us") - F.min("e.us")).alias("d"))
-    rounds = span.agg(F.max(F.floor(F.col("d") / F.lit(horizon)))).first()[0] or 0
-    for _ in range(int(rounds)):
-        later = entries.join(F.broadcast(frontier), "id").filter(F.col("e.us") > F.col("last") + F.lit(horizon))
-        step = later.groupBy("id").agg(F.min("e").alias("k")).checkpoint()
-        kept.append(step.select("k.row"))
-        frontier = step.select("id", F.col("k.us").alias("last"))
-    out = kept[0]
-    for k in kept[1:]:
-        out = out.unionByName(k)
-    return out.select("row.*")
+    kept = F.aggregate("all", F.slice("all", 1, 1), step)
+    return sessions.select("_key", F.explode(kept).alias("_us"))
 
 
-def first_within(posts: DataFrame, hours: float = 1.0, max_id_rows: int = 100_000) -> DataFrame:
+def first_within(posts: DataFrame, hours: float = 1.0) -> DataFrame:
     """Rows not preceded, within ``hours`` of arrival, by an emitted row of the same id.
 
     A row is emitted unless an earlier emitted row of its id arrived at most
@@ -88,18 +37,13 @@ def first_within(posts: DataFrame, hours: float = 1.0, max_id_rows: int = 100_00
     arrival time are taken in the order nsfw, title, author, self_text, ts,
     community (nulls first).
 
-    Ids with more than ``max_id_rows`` rows (a flood of copies of one post)
-    are found by a partial-then-final count per id and resolved in rounds
-    (``_by_rounds``); every other id has few enough rows to sort and fold
-    (``_by_sessions``).  Everything runs in the JVM.
+    The times to keep follow from ids and arrival times alone.  These are
+    worked out without texts, and then joined with the rows.
     """
     horizon = int(hours * 3600 * 1_000_000)
-    rows = posts.select(*ARCHIVE_COLUMNS)
-    hot_ids = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_id_rows).select("id")
-    if not hot_ids.limit(1).count():
-        return _by_sessions(rows, horizon)
-    checkpoint_root(rows.sparkSession)
-    hot_ids = hot_ids.checkpoint()
-    cold = rows.join(hot_ids, "id", "left_anti")
-    hot = rows.join(hot_ids, "id", "left_semi")
-    return _by_sessions(cold, horizon).unionByName(_by_rounds(hot, horizon))
+    key = F.coalesce(F.concat(F.lit("="), F.col("id").cast("string")), F.lit(""))
+    rows = posts.select(*ARCHIVE_COLUMNS).select("*", key.alias("_key"), F.unix_micros("arrived_at").alias("_us"))
+    kept = _kept_times(rows.select("_key", "_us").where("_us is not null").distinct(), horizon)
+    chosen = rows.join(kept, ["_key", "_us"])
+    first = F.min(F.struct(*TIE_BREAK, F.struct(*ARCHIVE_COLUMNS).alias("row"))).alias("m")
+    return chosen.groupBy("_key", "_us").agg(first).select("m.row.*")

@@ -58,7 +58,7 @@ def live_arrival_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = TB.read_post_records(spark, folder)
     start = raw.agg(F.min(F.unix_micros("timestamp"))).first()[0]
-    timed = assign_time(REC.decode_posts(TB.spread(raw, "offset")), "record")
+    timed = assign_time(REC.decode_posts(raw), "record")
     return arrival_messages(timed.select(*POST_FIELDS), int(start or 0))
 
 

@@ -32,7 +32,7 @@ def _grid(posts: DataFrame, profile: Profile, seconds: int) -> DataFrame | None:
     return window_grid(posts.select("ts"), seconds) if profile.fill_empty else None
 
 
-def rate_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
+def rate_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     rate = C.post_rate(posts, profile)
     if profile.quoted_rate:
         payload = F.struct(
@@ -43,65 +43,46 @@ def rate_messages(posts: DataFrame, profile: Profile, max_items: int | None = No
     return to_messages(rate, COUNT_STREAM, payload, profile.rate_key)
 
 
-def minute_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
+def minute_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     ppm = C.posts_per_minute(posts)
     return to_messages(ppm, POSTS_PER_MINUTE, F.struct("count", "duration", "time"), profile.rate_key)
 
 
-def mentions_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
+def mentions_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     rows = C.community_mentions(posts, profile)
     packed = collect_window(
         rows,
         {"subreddit": F.col("community"), "count": F.col("count")},
         [F.when(F.col("community") == profile.fold_label, 0).otherwise(1), -F.col("count"), F.col("community")],
         _grid(posts, profile, profile.keyed_window),
-        max_items,
     )
     return to_messages(packed, REDDIT_MENTIONS_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
-def distribution_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
-    """One list per window of how many communities had exactly n posts, by n ascending.
-
-    Each window's community counts are collected once and turned into the
-    histogram with array functions, so the list needs one shuffle after the
-    community counts instead of a count per (window, n) and a second pack.
-    """
-    counts = C.community_counts(C.eligible_posts(posts, profile).select("ts", "community"), profile.keyed_window)
-    rows = counts.select("window", F.col("count").alias("n"))
-    grid = _grid(posts, profile, profile.keyed_window)
-    if grid is not None:
-        rows = rows.unionByName(grid.select("window", F.lit(None).cast("long").alias("n")))
-    per_window = rows.groupBy("window").agg(F.collect_list("n").alias("ns"))
-    histogram = F.transform(
-        F.array_sort(F.array_distinct("ns")),
-        lambda n: F.struct(
-            C.distribution_label(n, profile.bucket_prefix).alias("subreddit"),
-            F.size(F.filter("ns", lambda x: x == n)).cast("long").alias("count"),
-        ),
+def distribution_messages(posts: DataFrame, profile: Profile) -> DataFrame:
+    """One list per window of how many communities had exactly n posts, by n ascending."""
+    packed = collect_window(
+        C.posts_distribution(posts, profile),
+        {"subreddit": F.col("label"), "count": F.col("count")},
+        [F.col("n_posts")],
+        _grid(posts, profile, profile.keyed_window),
     )
-    if max_items and max_items > 0:
-        histogram = F.slice(histogram, 1, max_items)
-    packed = per_window.select("window", histogram.alias("data"))
     return to_messages(packed, REDDIT_POSTS_PROPORTION, list_payload(profile.keyed_window), profile.list_key)
 
 
-def word_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
+def word_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     rows = W.word_counts(posts, profile)
     packed = collect_window(
         rows,
         {"word": F.col("word"), "count": F.col("count")},
         [-F.col("count"), F.col("word")],
         _grid(posts, profile, profile.keyed_window),
-        max_items,
     )
     return to_messages(packed, WORD_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
-def nsfw_messages(posts: DataFrame, profile: Profile, max_items: int | None = None) -> DataFrame:
+def nsfw_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     packed = C.nsfw_lists(posts.select("ts", "nsfw"), profile.keyed_window, _grid(posts, profile, profile.keyed_window))
-    if max_items and max_items > 0:
-        packed = packed.withColumn("data", F.slice("data", 1, max_items))
     return to_messages(packed, NSFW_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
@@ -133,14 +114,12 @@ def metrics_pipeline(
     posts: DataFrame,
     profile: Profile = COARSE,
     metrics: Iterable[str | Callable[[DataFrame, Profile], DataFrame]] | None = None,
-    max_items: int | None = None,
 ) -> DataFrame:
     """Runs the chosen metrics over one input and returns one merged message table.
 
     ``metrics`` holds tags of built-in metrics or any callable
     ``(posts, profile) -> messages``; the default is every metric the
-    profile offers.  ``max_items`` caps each list message at its first
-    items in message order (default: whole lists).
+    profile offers.
     """
     chosen = OFFERED[profile.name] if metrics is None else tuple(metrics)
     if not chosen:
@@ -152,5 +131,5 @@ def metrics_pipeline(
         else:
             if m not in OFFERED[profile.name]:
                 raise ValueError(f"{m} is not offered by the {profile.name} profile")
-            parts.append(METRICS[m](posts, profile, max_items))
+            parts.append(METRICS[m](posts, profile))
     return merge_metrics(*parts)

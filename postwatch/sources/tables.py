@@ -21,26 +21,6 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partitions ``df`` on ``key`` when its scan has fewer splits than the session has cores.
-
-    A large input already has far more splits than cores and is returned
-    as it is; a small one (a single row group, say) would otherwise run its
-    per-row work in one task.  Sessions that expose no SparkContext (Spark
-    Connect) get the input unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

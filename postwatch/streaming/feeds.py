@@ -46,9 +46,9 @@ def nsfw_stream(stream: DataFrame, profile: Profile) -> DataFrame:
 
 
 def mentions_stream(stream: DataFrame, profile: Profile) -> DataFrame:
-    from postwatch.streaming.jobs import chained_mentions
+    from postwatch.streaming.jobs import mentions_lists
 
-    rows = chained_mentions(stream.withWatermark("ts", "0 seconds"), profile).select(
+    rows = mentions_lists(stream, profile).select(
         "window", F.transform("data", lambda x: F.struct(x["community"].alias("subreddit"), x["count"].alias("count"))).alias("data")
     )
     return to_messages(rows, REDDIT_MENTIONS_BATCH, list_payload(profile.keyed_window), profile.list_key)
@@ -76,7 +76,7 @@ def metrics_stream(
     stream: DataFrame,
     profile: Profile = FINE,
     metrics: Iterable[str] = (WORD_COUNT_BATCH, NSFW_COUNT_BATCH),
-    delay_seconds: int = 3600,
+    delay_seconds: int = 86_400,
 ) -> DataFrame:
     """One merged, append-mode message stream of the chosen metrics.
 

@@ -68,14 +68,19 @@ def final_window_counts(
 
 
 def chained_mentions(stream: DataFrame, profile: Profile = FINE, delay_seconds: int = 0) -> DataFrame:
-    """Mentions as three chained stateful aggregates in the same window, append mode.
+    """``mentions_lists`` under a watermark of ``delay_seconds``."""
+    return mentions_lists(stream.withWatermark("ts", f"{delay_seconds} seconds"), profile)
+
+
+def mentions_lists(stream: DataFrame, profile: Profile = FINE) -> DataFrame:
+    """Mentions of a stream that has a watermark on ``ts``, as three chained stateful aggregates in the same window, append mode.
 
     Stage 1 counts posts per (window, community); stage 2 folds one-post
     communities into the fold row; stage 3 packs the window into one list,
     count descending then community ascending.  Each stage emits a window
     once the watermark passes its end, so every list is final.
     """
-    source = C.eligible_posts(stream, profile).withWatermark("ts", f"{delay_seconds} seconds")
+    source = C.eligible_posts(stream, profile)
     per_community = source.groupBy(window_of("ts", profile.keyed_window), "community").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -95,7 +100,7 @@ def chained_mentions(stream: DataFrame, profile: Profile = FINE, delay_seconds:
 
 
 def _first_within_state(hours: float) -> Callable:
-    horizon_ms = int(hours * 3600 * 1000)
+    horizon = int(hours * 3600 * 1_000_000)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -103,15 +108,15 @@ def _first_within_state(hours: float) -> Callable:
             return
         last = state.get[0] if state.exists else None
         rows = pd.concat(list(batches), ignore_index=True)
-        rows["_ms"] = rows["arrived_at"].astype("datetime64[us]").astype("int64") // 1000
-        rows = rows.sort_values(["_ms", *TIE_BREAK], kind="mergesort", na_position="first")
+        rows["_us"] = rows["arrived_at"].astype("datetime64[us]").astype("int64")
+        rows = rows.sort_values(["_us", *TIE_BREAK], kind="mergesort", na_position="first")
         keep = []
-        for i, t in enumerate(rows["_ms"]):
-            if last is None or t - last > horizon_ms:
+        for i, t in enumerate(rows["_us"]):
+            if last is None or t - last > horizon:
                 keep.append(i)
                 last = t
         state.update((int(last),))
-        state.setTimeoutTimestamp(max(int(last) + horizon_ms, state.getCurrentWatermarkMs() + 1))
+        state.setTimeoutTimestamp(max((int(last) + horizon) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         yield rows.iloc[keep][ARCHIVE_COLUMNS]
 
     return step
@@ -130,7 +135,7 @@ def first_within(stream: DataFrame, hours: float = 1.0, delay_seconds: int = 0)
         .withWatermark("arrived_at", f"{delay_seconds} seconds")
         .groupBy("id")
         .applyInPandasWithState(
-            _first_within_state(hours), schema, "last_ms long", "append", GroupStateTimeout.EventTimeTimeout
+            _first_within_state(hours), schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
@@ -190,7 +195,7 @@ def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 
 def closing_row(spark: SparkSession, after_ts, schema: str = ARCHIVE_DDL) -> DataFrame:
-    """One SFW post a day after ``after_ts`` that moves the watermark past every real window.
+    """One SFW post three days after ``after_ts`` that moves the watermark past every real window.
 
     Append-mode windows close only when a later row arrives; a replay that
     ends with this row emits all of its windows.  The row's own window never
@@ -198,8 +203,8 @@ def closing_row(spark: SparkSession, after_ts, schema: str = ARCHIVE_DDL) -> Dat
     """
     row = spark.range(1).select(
         F.lit("__end_of_input__").alias("id"),
-        (F.lit(after_ts).cast("timestamp") + F.expr("INTERVAL 1 DAY")).alias("ts"),
-        (F.lit(after_ts).cast("timestamp") + F.expr("INTERVAL 1 DAY")).alias("arrived_at"),
+        (F.lit(after_ts).cast("timestamp") + F.expr("INTERVAL 3 DAYS")).alias("ts"),
+        (F.lit(after_ts).cast("timestamp") + F.expr("INTERVAL 3 DAYS")).alias("arrived_at"),
         F.lit("__end_of_input__").alias("community"),
         F.lit(False).alias("nsfw"),
         F.lit(None).cast("string").alias("title"),

@@ -34,7 +34,7 @@ def label_counts(spark: SparkSession, out: str) -> DataFrame:
     return flatten_window(state).select("window_start", "window_end", "label", "count")
 
 
-def publish_fine_metrics(spark: SparkSession, landing: str, checkpoint: str, sink: str, delay_seconds: int = 3600) -> None:
+def publish_fine_metrics(spark: SparkSession, landing: str, checkpoint: str, sink: str, delay_seconds: int = 86_400) -> None:
     """Writes fine word-count and NSFW-count messages of the newly landed files to ``sink``.
 
     Spark's file sink logs the files of every committed micro-batch and

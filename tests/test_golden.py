@@ -157,16 +157,18 @@ def test_repeated_keys_and_token_length(spark, posts):
     assert {r.word for r in W.filter_token_length(tokens, 5, 5).collect()} == {"spark", "tools", "hello"}
 
 
-def test_first_within_large_sessions_match_the_fold(spark):
+def test_first_within_keeps_what_the_rule_keeps(spark):
     import os
 
     from tests.conftest import data_folder
 
     posts = spark.read.parquet(os.path.join(data_folder("odd"), "posts.parquet"))
-    folded = D.first_within(posts, 1.0)
-    rounds = D.first_within(posts, 1.0, max_id_rows=1)
-    cols = ["id", "arrived_at", "title", "self_text"]
-    assert sorted(folded.select(*cols).collect()) == sorted(rounds.select(*cols).collect())
+    want, last = [], {}
+    for r in sorted(posts.select("id", "arrived_at").distinct().collect(), key=lambda r: (str(r.id), r.arrived_at)):
+        if r.id not in last or r.arrived_at - last[r.id] > dt.timedelta(hours=1):
+            last[r.id] = r.arrived_at
+            want.append((str(r.id), r.arrived_at))
+    assert sorted((str(r.id), r.arrived_at) for r in D.first_within(posts, 1.0).collect()) == sorted(want)
 
 
 def test_first_within_flood_of_copies(spark):
@@ -175,19 +177,6 @@ def test_first_within_flood_of_copies(spark):
     rows += [("a", T0, T0, "c", False, None, None, None), ("b", T0, T0 + dt.timedelta(hours=2), "c", True, "x", None, "y")]
     df = spark.createDataFrame(rows, "id string, ts timestamp, arrived_at timestamp, community string, "
                                      "nsfw boolean, title string, author string, self_text string")
-    got = sorted((r.id, r.arrived_at) for r in D.first_within(df, 1.0, max_id_rows=5).collect())
+    got = sorted((r.id, r.arrived_at) for r in D.first_within(df, 1.0).collect())
     hot = [T0 + dt.timedelta(minutes=m) for m in (0, 70, 140, 210, 280)]
     assert got == sorted([("hot", t) for t in hot] + [("a", T0), ("b", T0 + dt.timedelta(hours=2))])
-
-
-def test_list_cap_keeps_the_first_items(posts):
-    import json
-
-    full = {(r.type, r.window_start): json.loads(r.value) for r in metrics_pipeline(posts, COARSE).collect()}
-    capped = {(r.type, r.window_start): json.loads(r.value) for r in metrics_pipeline(posts, COARSE, max_items=2).collect()}
-    assert capped.keys() == full.keys()
-    for k, v in full.items():
-        if "data" in v["data"] and isinstance(v["data"]["data"], list):
-            assert capped[k]["data"]["data"] == v["data"]["data"][:2]
-        else:
-            assert capped[k] == v
