@@ -30,7 +30,7 @@ MAX_TEXTS = (4_500, 1_500)
 #: Windows of one text that a training step reads, at most; each step draws anew.
 STEP_WINDOWS = 48
 #: Words with a vector of their own: the most frequent ones that occur in so many training texts.
-MAX_WORDS, MIN_TEXTS = 8_000, 4
+MAX_WORDS, MIN_TEXTS = 20_000, 2
 _TRIGRAMS, _WIDTH, _STATE = 1 << 11, 8, 8
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -186,7 +186,7 @@ def _vocabulary(texts: list[str]) -> np.ndarray:
     return np.sort(words[often[count[often] >= MIN_TEXTS]])
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 250, batch: int = 64, rate: float = 0.01,
+def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 400, batch: int = 64, rate: float = 0.01,
                  decay: float = 2e-3, forget: float = 0.3, seed: int = 7) -> ToxicityModel:
     """Fit a network to labelled texts. Without both classes, every score is the share of toxic texts.
 
