@@ -28,7 +28,7 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 100_000) -> None:
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 20_000) -> None:
     """Write a record for each row of pages (page_id, url, html) to archives in the new folder path.
 
     Of pages with equal payloads of at least min_revisit_bytes, the one with the largest
@@ -73,9 +73,9 @@ def _chained(file: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the uncompressed archives in path: file, start, header and payload (binary).
+    """Every record of the uncompressed archives in path: file, header and payload (binary).
 
-    start is the record's place in its file. A file that doesn't begin with a record has none.
+    A file that doesn't begin with a record has none.
     A last record that was cut off has the bytes that are there.
     """
     opening = len(MAGIC)
@@ -86,26 +86,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     header = F.substring_index("value", BREAK, 1)
     length = F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d+)", 1).try_cast("long")
 
-    def placed(*columns: Column) -> DataFrame:
-        sized = pieces.select("file", "block", "row", (F.octet_length("value") + opening).alias("size"), *columns)
+    def placed(some: DataFrame, *columns: Column | str) -> DataFrame:
+        sized = some.select("file", "block", "row", (F.octet_length("value") + opening).alias("size"), *columns)
         # What precedes the first opening is no record.
         return sized.withColumn("start", F.sum("size").over(before) - opening).where("start is not null")
 
     # Only lengths are read here; files are bounded by what an archive holds.
-    ends = placed((F.octet_length(header) + length + opening + 2 * len(BREAK)).alias("length"))
+    ends = placed(pieces, (F.octet_length(header) + length + opening + 2 * len(BREAK)).alias("length"))
     ends = ends.select("file", "start", F.coalesce(F.col("start") + F.col("length"), F.lit(-1)).alias("next"))
-    inside = ends.groupBy("file").applyInPandas(_chained, "file string, inside array<long>")
-    whole = placed("value").join(inside, "file").withColumn(
+    chains = stored(ends.groupBy("file").applyInPandas(_chained, "file string, inside array<long>"), "record-chains")
+    # Where all openings are records, each piece but the empty first one is a record already.
+    intact = pieces.join(chains.where(F.size("inside") == 0).select("file"), "file").where("value <> ''").select("file", "value")
+    torn = placed(pieces.join(chains.where(F.size("inside") > 0), "file"), "value", "inside").withColumn(
         "record", F.max(F.when(~F.array_contains("inside", F.col("start")), F.col("start"))).over(
             Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, 0)))
     # Openings inside a payload cut it into pieces; they are put back between them.
     pieces_of = F.sort_array(F.collect_list(F.struct("start", "value")))
     value = F.array_join(F.transform(pieces_of, lambda p: p["value"]), MAGIC)
-    found = whole.where("record is not null").groupBy("file", "record").agg(value.alias("value"))
+    mended = torn.where("record is not null").groupBy("file", "record").agg(value.alias("value")).drop("record")
+    found = intact.unionByName(mended)
     size = F.octet_length(header) + len(BREAK)
     payload = F.expr("substring(cast(value as binary), cast(size + 1 as int), cast(length as int))")
     return (found.withColumns({"header": header, "size": size, "length": length})
-            .select("file", F.col("record").alias("start"), "header", payload.alias("payload")))
+            .select("file", "header", payload.alias("payload")))
 
 
 def header_field(name: str) -> Column:
