@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.functions import json as J
 from postwatch.operators.messages import newest_per_window
 from postwatch.schema import COUNT_STREAM, POSTS_PER_MINUTE
+from postwatch.sources.tables import read_if_written
 
 HISTORY_KEY = ["topic", "type", "window_start"]
 HISTORY_PARTITIONS = ["type", "day"]
@@ -50,16 +50,14 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str) -> int:
 
     The table is partitioned by ``type`` and ``day``.  Rows whose key is
     already stored are left out, so a rerun over the same messages adds
-    nothing.  The anti join reads only the partitions the new rows touch:
-    Spark prunes the history scan on the partition columns.
+    nothing.  Only the days that the new rows span are read from the table.
     """
-    try:
-        existing = spark.read.parquet(path).select(*HISTORY_KEY, "day")
-    except AnalysisException:
-        existing = None
+    existing = read_if_written(spark, path)
     new = rows
     if existing is not None:
-        new = rows.join(existing, [*HISTORY_KEY, "day"], "left_anti")
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        spanned = existing.filter(F.col("day").between(F.lit(first), F.lit(last)))
+        new = rows.join(spanned.select(*HISTORY_KEY, "day"), [*HISTORY_KEY, "day"], "left_anti")
     new = new.persist()
     try:
         added = new.count()

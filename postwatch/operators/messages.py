@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 
 from postwatch.functions import json as J
-from postwatch.functions.time import flatten_window
+from postwatch.functions.time import flatten_window, window_index
 from postwatch.schema import (
     COUNT_STREAM,
     DASHBOARD_ACTION,
@@ -225,18 +225,25 @@ def changed_metrics(messages: DataFrame) -> DataFrame:
 
     Messages are ordered by window_start, then offset; ``data`` is compared
     as canonical JSON (object keys sorted, list order kept, 4 and "4"
-    differ).  A (topic, type) holds one message per window of one processor
-    run, so its size is bounded by the time span, not by the archive.
+    differ).  Each day is compared on its own, by digests of the data; its first message is held
+    against the last one of the day before that has any.
     """
-    valid = parse_messages(messages).filter("valid").withColumn(
-        "data", J.canonical(J.field(F.col("v"), "$.data"))
-    )
-    w = Window.partitionBy("topic", "type").orderBy("window_start", "offset")
-    prev = F.lag("data").over(w)
+    day = F.coalesce(window_index("window_start", 86_400), F.lit(-(1 << 40)))
+    digest = F.sha2(J.canonical(J.field(F.col("v"), "$.data")).cast("binary"), 256)
+    valid = parse_messages(messages).filter("valid").withColumns({"data": digest, "day": day})
+    order = ["window_start", "offset"]
+    w = Window.partitionBy("topic", "type", "day").orderBy(*order)
+    # One short row for each topic, type and day.
+    days = valid.groupBy("topic", "type", "day").agg(F.max(F.struct(*order, "data")).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("topic", "type").orderBy("day"))
+    days = days.select(F.col("topic").alias("_topic"), F.col("type").alias("_type"), F.col("day").alias("_day"),
+                       before.alias("_before"))
+    same_day = F.col("topic").eqNullSafe(F.col("_topic")) & (F.col("type") == F.col("_type")) & (F.col("day") == F.col("_day"))
+    own = F.lag(F.struct(*order, "data")).over(w)
     return (
-        valid.withColumn("_prev", prev)
-        .withColumn("_first", F.row_number().over(w) == 1)
-        .filter(F.col("_first") | ~F.col("data").eqNullSafe(F.col("_prev")))
+        valid.withColumn("_own", own).join(days, same_day)
+        .withColumn("_prev", F.coalesce("_own", "_before"))
+        .filter(F.col("_prev").isNull() | ~F.col("data").eqNullSafe(F.col("_prev.data")))
         .select("topic", "offset", "type", "window_start", "value")
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Columns that order captures; the first one gives a post its values.
+CAPTURE_ORDER = ["captured_at", "position", "capture_id"]
 POST_VALUES = ["id", "ts", "community", "nsfw", "title", "author", "self_text"]
 
 
@@ -19,9 +21,7 @@ def new_posts_feed(captures: DataFrame, community: str = "all") -> DataFrame:
     """
     rows = captures if community == "all" else captures.filter(F.col("community") == F.lit(community))
     first = F.min(
-        F.struct(
-            "captured_at", "position", "capture_id", *[c for c in POST_VALUES if c != "id"]
-        )
+        F.struct(*CAPTURE_ORDER, *[c for c in POST_VALUES if c != "id"])
     ).alias("m")
     return rows.groupBy("id").agg(first).select(
         "id", "m.ts", "m.community", "m.nsfw", "m.title", "m.author", "m.self_text",

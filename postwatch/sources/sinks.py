@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.operators import messages as M
 from postwatch.schema import KNOWN_TAGS
 from postwatch.sources import records as REC
+from postwatch.sources.tables import read_if_written
 
 
 def write_routed(messages: DataFrame, folder: str) -> None:
@@ -31,11 +31,8 @@ def write_frames(frames: DataFrame, path: str) -> None:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(path).select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r.version for r in rows)
+    table = read_if_written(spark, path)
+    return [] if table is None else sorted(r.version for r in table.select("version").distinct().collect())
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

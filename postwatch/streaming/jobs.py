@@ -25,6 +25,7 @@ from postwatch.operators import counts as C
 from postwatch.operators.dedup import ARCHIVE_COLUMNS, TIE_BREAK
 from postwatch.profiles import FINE, Profile
 from postwatch.schema import ARCHIVE_DDL
+from postwatch.sources.captures import CAPTURE_ORDER, POST_VALUES
 
 
 # ------------------------------------------------------------ folders
@@ -68,19 +69,14 @@ def final_window_counts(
 
 
 def chained_mentions(stream: DataFrame, profile: Profile = FINE, delay_seconds: int = 0) -> DataFrame:
-    """``mentions_lists`` under a watermark of ``delay_seconds``."""
-    return mentions_lists(stream.withWatermark("ts", f"{delay_seconds} seconds"), profile)
-
-
-def mentions_lists(stream: DataFrame, profile: Profile = FINE) -> DataFrame:
-    """Mentions of a stream that has a watermark on ``ts``, as three chained stateful aggregates in the same window, append mode.
+    """Mentions as three chained stateful aggregates in the same window, append mode.
 
     Stage 1 counts posts per (window, community); stage 2 folds one-post
     communities into the fold row; stage 3 packs the window into one list,
     count descending then community ascending.  Each stage emits a window
     once the watermark passes its end, so every list is final.
     """
-    source = C.eligible_posts(stream, profile)
+    source = C.eligible_posts(stream.withWatermark("ts", f"{delay_seconds} seconds"), profile)
     per_community = source.groupBy(window_of("ts", profile.keyed_window), "community").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -219,20 +215,44 @@ def labelled_counts(stream: DataFrame, seconds: int = 3) -> DataFrame:
     return C.label_nsfw(stream).groupBy(window_of("ts", seconds), "label").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _first_capture_state(hold_ms: int) -> Callable:
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        first = None
+        if state.exists:
+            (seen_ms,) = state.get
+        else:
+            for rows in batches:
+                first = pd.concat([rows] if first is None else [first, rows]).sort_values(CAPTURE_ORDER).head(1)
+            seen_ms = int(first["captured_at"].astype("datetime64[ms]").astype("int64").iloc[0])
+            state.update((seen_ms,))
+        state.setTimeoutTimestamp(max(seen_ms + hold_ms, state.getCurrentWatermarkMs() + 1))
+        if first is not None:
+            yield first
+
+    return step
+
+
 def new_posts_stream(captures: DataFrame, community: str = "all", hold_hours: float = 24.0) -> DataFrame:
     """Each post of a stream of listing captures once, when first seen.
 
     An id is remembered for ``hold_hours`` of capture time after it was
     first seen (the state then expires with the watermark), which must
-    exceed the time a post stays in the listing.  Within one micro-batch
-    the row kept for a new id is one of that batch's captures of it.
+    exceed the time a post stays in the listing.  Of several captures in
+    the micro-batch that brings a new id, the earliest counts.
     """
     rows = captures if community == "all" else captures.filter(F.col("community") == F.lit(community))
     seconds = int(hold_hours * 3600)
+    rows = rows.select(*CAPTURE_ORDER, *POST_VALUES)
     return (
         rows.withWatermark("captured_at", f"{seconds} seconds")
-        .dropDuplicatesWithinWatermark(["id"])
-        .select("id", "ts", "community", "nsfw", "title", "author", "self_text", F.col("captured_at").alias("first_seen"))
+        .groupBy("id")
+        .applyInPandasWithState(
+            _first_capture_state(seconds * 1000), rows.schema, "seen_ms long", "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .select(*POST_VALUES, F.col("captured_at").alias("first_seen"))
     )
 
 

@@ -1,5 +1,6 @@
 """Streams replayed from files give the same rows as the batch forms of the same rules."""
 
+import json
 import os
 import time
 
@@ -12,8 +13,12 @@ from postwatch.operators import counts as C
 from postwatch.operators import dedup as D
 from postwatch.operators import lateness as L
 from postwatch.operators import messages as M
-from postwatch.profiles import FINE
+from postwatch.plans.feeds import OFFERED, SWITCHED_ON, metrics_pipeline
+from postwatch.profiles import COARSE, FINE
+from postwatch.sources.captures import new_posts_feed
 from postwatch.streaming import jobs as S
+from postwatch.streaming.coarse import coarse_feed_stream, read_feed
+from postwatch.streaming.feeds import metrics_stream
 from tests.conftest import data_folder
 from tests.helpers import assert_same_rows, spark_rows
 from tests.replay import write_triggers
@@ -100,33 +105,43 @@ def test_first_within_stream_equals_batch(spark, scratch, name):
     assert expected.count() == expected.select(*key).distinct().count()
 
 
-def test_coarse_feed_stream_equals_batch(spark, scratch):
-    import json
+def _parsed(messages):
+    return sorted((r.type, r.window_start, r.window_end, r.key, json.dumps(json.loads(r.value), sort_keys=True))
+                  for r in messages.collect())
 
-    from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
-    from postwatch.profiles import COARSE
-    from postwatch.streaming.coarse import coarse_feed_stream, read_feed
 
+def test_every_coarse_metric_streams_with_empty_windows(spark, scratch):
     posts = spark.read.parquet(_source())
-    landing = os.path.join(scratch, "landing")
-    write_triggers(pq.read_table(_source()), landing, "ts", 3600)
+    landing, sink, checkpoint = (os.path.join(scratch, p) for p in ("landing", "sink", "ck"))
+    write_triggers(pq.read_table(_source()), landing, "ts", 6 * 3600)
+    run = lambda: coarse_feed_stream(S.read_posts_stream(spark, landing, 2), sink, checkpoint, 0, OFFERED["coarse"])
+    run()
     _close(spark, posts, landing)
-    sink = os.path.join(scratch, "sink")
-    coarse_feed_stream(S.read_posts_stream(spark, landing, 2), sink, os.path.join(scratch, "ck"), 0)
-    got = {(r.type, r.window_start): (r.key, json.loads(r.value)) for r in read_feed(spark, sink).collect()}
-    exp = {(r.type, r.window_start): (r.key, json.loads(r.value))
-           for r in metrics_pipeline(posts, COARSE, SWITCHED_ON["coarse"]).collect()}
-    assert len(got) == read_feed(spark, sink).count()
-    for k, (key, v) in exp.items():
-        if v["type"] == "NSFW_COUNT_BATCH":
-            v["data"]["data"].sort(key=lambda i: i["key"])
-            got[k][1]["data"]["data"].sort(key=lambda i: i["key"])
-    assert got == exp
+    run()
+    got = _parsed(read_feed(spark, sink))
+    assert got == _parsed(metrics_pipeline(posts, COARSE))
 
 
-def test_new_posts_stream_keeps_each_id_once(spark, scratch):
-    from postwatch.sources.captures import new_posts_feed
+def test_every_fine_metric_streams(spark, scratch):
+    posts = spark.read.parquet(_source())
+    landing, sink = (os.path.join(scratch, p) for p in ("landing", "sink"))
+    write_triggers(pq.read_table(_source()), landing, "ts", 6 * 3600)
+    _close(spark, posts, landing)
+    stream = metrics_stream(S.read_posts_stream(spark, landing, None), FINE, OFFERED["fine"])
+    S.run_available(stream, os.path.join(scratch, "ck"), path=sink)
+    assert _parsed(spark.read.parquet(sink)) == _parsed(metrics_pipeline(posts, FINE))
+
 
+def test_new_posts_stream_takes_the_earliest_capture_in_any_row_order(spark, scratch):
+    captures = spark.read.parquet(os.path.join(data_folder("sf0.01"), "listing_captures.parquet"))
+    landing, out = (os.path.join(scratch, p) for p in ("landing", "out"))
+    captures.coalesce(1).sortWithinPartitions(F.desc("captured_at"), F.desc("position")).write.parquet(landing)
+    stream = spark.readStream.schema(captures.schema).parquet(landing)
+    S.run_available(S.new_posts_stream(stream), os.path.join(scratch, "ck"), path=out)
+    assert_same_rows(spark_rows(spark.read.parquet(out)), spark_rows(new_posts_feed(captures)))
+
+
+def test_new_posts_stream_keeps_each_id_once(spark, scratch):
     src = os.path.join(data_folder("sf0.01"), "listing_captures.parquet")
     captures = spark.read.parquet(src)
     landing = os.path.join(scratch, "landing")
@@ -142,8 +157,6 @@ def test_new_posts_stream_keeps_each_id_once(spark, scratch):
 
 
 def test_metric_stream_to_folder(spark, scratch):
-    from postwatch.streaming.feeds import metrics_stream
-
     posts = spark.read.parquet(_source())
     landing = os.path.join(scratch, "landing")
     write_triggers(pq.read_table(_source()), landing, "ts", 3600)
@@ -154,8 +167,6 @@ def test_metric_stream_to_folder(spark, scratch):
     )
     q.processAllAvailable()
     q.stop()
-    from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
-
     got = spark.read.parquet(os.path.join(scratch, "sink"))
     exp = metrics_pipeline(posts, FINE, SWITCHED_ON["fine"])
     assert_same_rows(spark_rows(got.select("type", "window_start", "key")), spark_rows(exp.select("type", "window_start", "key")))
