@@ -112,21 +112,25 @@ class Items:
 def align(patterns: list[bytes], regions: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edits that turn each pattern into a part of its region, and where that part ends.
 
-    Only alignments within the band count, which starts at any of the first
-    len(region) - len(pattern) + 1 places and leaves them neither left nor right.
+    Only alignments within the region's own band count, which starts at any of the first
+    len(region) - len(pattern) + 1 places and leaves them neither left nor right. Each missing
+    character takes one place to the left, so regions begin that much before the text searched.
     """
     size = np.array([len(p) for p in patterns])
-    width = max(len(r) - len(p) + 1 for p, r in zip(patterns, regions))
+    places = np.array([len(r) for r in regions]) - size + 1
+    width = places.max()
     pattern = np.zeros((len(patterns), size.max()), np.uint8)
     text = np.zeros((len(patterns), size.max() + width), np.uint8)
     for i, (p, r) in enumerate(zip(patterns, regions)):
         pattern[i, : len(p)], text[i, : len(r)] = np.frombuffer(p, np.uint8), r
-    shift, cost = np.arange(width), np.zeros((len(patterns), width), np.int64)
+    shift = np.arange(width)
+    barred = np.where(shift < places[:, None], 0, size.max() + width)
+    cost = barred
     for row in range(size.max()):
         changed = cost + (text[:, row : row + width] != pattern[:, row, None])
         changed[:, :-1] = np.minimum(changed[:, :-1], cost[:, 1:] + 1)
         new = np.minimum.accumulate(changed - shift, axis=1) + shift
-        cost = np.where(row < size[:, None], new, cost)
+        cost = np.where(row < size[:, None], np.maximum(new, barred), cost)
     best = cost.argmin(1)
     return cost[np.arange(len(cost)), best], size + best
 
@@ -136,29 +140,26 @@ def search(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]
     data, bounds, places = _plain(texts)
     text, item, diagonal = items.regions(data, bounds)
     edits, size = items.edits[item], items.sizes[item]
-    low = np.maximum(diagonal - edits, bounds[text])
-    high = np.minimum(diagonal + 2 * (2 * edits + 1) + size + edits, bounds[text + 1])
+    # Regions have their full length at a text's ends too; zeros, which no item holds, stand beyond the text.
+    first, last = diagonal - edits, diagonal + 2 * (2 * edits + 1) + size + edits
+    low, high = np.maximum(first, bounds[text]), np.minimum(last, bounds[text + 1])
     found = set()
-    step = max(1, CELLS // max(1, int((high - low).max(initial=1))))
+    step = max(1, CELLS // max(1, int((last - first).max(initial=1))))
     for i in range(0, len(text), step):
         some = range(i, min(i + step, len(text)))
         some = [j for j in some if high[j] - low[j] >= size[j] - edits[j]]
         if not some:
             continue
-        pad = [max(0, size[j] - (high[j] - low[j])) for j in some]
-        regions = [np.r_[data[low[j] : high[j]], np.zeros(p, np.uint8)] for j, p in zip(some, pad)]
-        wanted = [items.texts[item[j]] for j in some]
-        cost, end = align(wanted, regions)
-        close = [k for k in range(len(some)) if cost[k] <= edits[some[k]]]
+        regions = [np.pad(data[low[j] : high[j]], (low[j] - first[j], last[j] - high[j])) for j in some]
+        cost, end = align([items.texts[item[j]] for j in some], regions)
+        close = [(j, r[:e], int(c)) for j, r, e, c in zip(some, regions, end, cost) if c <= edits[j]]
         if not close:
             continue
         # The same alignment from the end backwards gives the start.
-        turned = [np.r_[regions[k][: end[k]][::-1], np.zeros(edits[some[k]], np.uint8)] for k in close]
-        turned = [np.r_[r, np.zeros(max(0, size[some[k]] - len(r)), np.uint8)] for r, k in zip(turned, close)]
-        turned = [r[: size[some[k]] + 2 * edits[some[k]]] for r, k in zip(turned, close)]
-        _, length = align([wanted[k][::-1] for k in close], turned)
-        found |= {(int(text[some[k]]), int(item[some[k]]), int(low[some[k]] + max(0, end[k] - n)),
-                   int(min(low[some[k]] + end[k], high[some[k]])), int(cost[k])) for k, n in zip(close, length)}
+        turned = [np.pad(r[::-1][: size[j] + edits[j]], (edits[j], max(0, size[j] + edits[j] - len(r)))) for j, r, _ in close]
+        _, back = align([items.texts[item[j]][::-1] for j, *_ in close], turned)
+        found |= {(int(text[j]), int(item[j]), int(max(low[j], first[j] + len(r) - (n - edits[j]))),
+                   int(min(first[j] + len(r), high[j])), c) for (j, r, c), n in zip(close, back)}
     if not found:
         return []
     raw, raw_bounds = text_bytes(texts)
