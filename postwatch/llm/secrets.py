@@ -25,7 +25,7 @@ _ANY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]
 #: Parts that count only together. A login or an access key identifies an account.
 PARTS: dict[str, str] = {
     "login": r"\b(?i:client_id|account_id|user_?name|login)\b[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@._-]{3,}",
-    "bare": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])",
+    "bare": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])",
     "endpoint": r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9._:@/-]+",
 }
 _IDENTIFIES = r"AKIA[A-Z0-9]{12}|\b(?i:client_id|account_id|user_?name|login)\b[\"']?\x20*[:=]"
@@ -77,7 +77,12 @@ def _linked(found: DataFrame) -> DataFrame:
         return w.join(o, same, "left_semi").drop("stretch").distinct()
 
     account = of("login", "access")
-    bare = near(of("bare"), account)
+    # A token that ends inside a login or an access key is that part's own value, not a secret to it.
+    ends = of("bare").withColumn("stretch", step(F.col("end"))).alias("w")
+    whole = account.withColumn("stretch", F.explode(F.sequence(step(F.col("start")), step(F.col("end"))))).alias("o")
+    own = (F.col("w.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("w.text_hash") == F.col("o.text_hash"))
+           & (F.col("w.stretch") == F.col("o.stretch")) & (F.col("o.start") < F.col("w.end")) & (F.col("o.end") >= F.col("w.end")))
+    bare = near(ends.join(whole, own, "left_anti").drop("stretch"), account)
     endpoint = near(near(of("endpoint"), account), bare)
     login = near(of("login"), bare)
     return bare.union(endpoint).union(login).groupBy("doc_id", "text_hash").agg(
