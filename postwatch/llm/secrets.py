@@ -4,7 +4,7 @@ Some secrets name themselves: an assignment to a password, a cloud access key, a
 string. A bare token says nothing, and neither does a service address. But an access
 identifier, a token and an address close together are a working login. So parts of these
 kinds are joined by the intervals around them, and the weak ones are reported only if their
-complements lie in the same scope.
+complements lie in the same scope. A password or a hex string can be the secret of a login too.
 """
 
 from __future__ import annotations
@@ -78,13 +78,14 @@ def _linked(found: DataFrame) -> DataFrame:
 
     account = of("login", "access")
     # A token that ends inside a login or an access key is that part's own value, not a secret to it.
-    ends = of("bare").withColumn("stretch", step(F.col("end"))).alias("w")
+    ends = of("bare", "assign", "hex").withColumn("stretch", step(F.col("end"))).alias("w")
     whole = account.withColumn("stretch", F.explode(F.sequence(step(F.col("start")), step(F.col("end"))))).alias("o")
     own = (F.col("w.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("w.text_hash") == F.col("o.text_hash"))
            & (F.col("w.stretch") == F.col("o.stretch")) & (F.col("o.start") < F.col("w.end")) & (F.col("o.end") >= F.col("w.end")))
-    bare = near(ends.join(whole, own, "left_anti").drop("stretch"), account)
-    endpoint = near(near(of("endpoint"), account), bare)
-    login = near(of("login"), bare)
+    secret = near(ends.join(whole, own, "left_anti").drop("stretch"), account)
+    endpoint = near(near(of("endpoint"), account), secret)
+    login = near(of("login"), secret)
+    bare = secret.where(F.col("kind") == kinds.index("bare"))
     return bare.union(endpoint).union(login).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "kind", "end")).alias("weak"))
 
