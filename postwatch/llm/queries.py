@@ -1,18 +1,21 @@
 """Jobs over a folder of web text tables: each takes (spark, folder) and returns a DataFrame.
 
 The folder holds documents (doc_id, text, lang, source), labels (doc_id, quality, toxic),
-pages (page_id, url, html) and benchmark (item_id, text), each as Parquet. Intermediate
-tables go to the folder of spark.checkpoint.dir.
+pages (page_id, url, html), benchmark (item_id, text) and embeddings (vec_id, embedding), each as
+Parquet. Intermediate tables go to the folder of spark.checkpoint.dir.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwatch.llm import language, mixing, passages, quality, rules, secrets, simhash, toxicity, urls, warc
+from postwatch.llm import (
+    alignment, language, mixing, passages, products, quality, rules, secrets, simhash, toxicity, urls, warc, whitening,
+)
 from postwatch.llm.storage import new_folder
 
 #: Scores from which a text counts as good, and as toxic.
@@ -111,3 +114,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where benchmark items occur in documents, slightly changed ones included."""
     return passages.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document.
+
+    tokenizers is the folder of both files; by default the one that TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
+        files = a.read(), b.read()
+    aligned = alignment.align_tokens(read(spark, folder, "documents"), *files)
+    return alignment.alignment_summary(aligned, alignment.token_sizes(*files))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their four main directions, scaled to unit variance."""
+    return whitening.whitened(read(spark, folder, "embeddings"), components=4)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products."""
+    return products.largest_products(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
