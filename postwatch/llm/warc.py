@@ -20,6 +20,8 @@ from postwatch.llm.storage import stored
 MAGIC, BREAK = "WARC/1.1\r\n", "\r\n\r\n"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: Characters that some reader takes for the end of a header line.
+_LINE_ENDS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -28,6 +30,14 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _DIGITS, _BASE32)
 
 
+def one_line(url: Column) -> Column:
+    """An address as a header can hold it: characters that end lines are percent-encoded, a null is empty."""
+    url = F.coalesce(url, F.lit(""))
+    for c in _LINE_ENDS:
+        url = F.replace(url, F.lit(c), F.lit("".join(f"%{b:02X}" for b in c.encode())))
+    return url
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 20_000) -> None:
     """Write a record for each row of pages (page_id, url, html) to archives in the new folder path.
 
@@ -36,7 +46,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, reco
     that repeat its page_id are responses too. A null html is an empty payload.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", F.translate(F.coalesce("url", F.lit("")), "\r\n", "").alias("url"), payload.alias("html"))
+    rows = pages.select("page_id", one_line(F.col("url")).alias("url"), payload.alias("html"))
     rows = rows.withColumn("digest", payload_digest(F.encode("html", "UTF-8")))
     # Only digests that occur more than once matter; there are few of them, or the planner shuffles.
     same = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(
@@ -84,7 +94,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                       F.monotonically_increasing_id().alias("row")))
     before = Window.partitionBy("file").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
     header = F.substring_index("value", BREAK, 1)
-    length = F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d+)", 1).try_cast("long")
+    length = F.regexp_extract(header, r"(?dim)^Content-Length:[ \t]*(\d+)", 1).try_cast("long")
 
     def placed(some: DataFrame, *columns: Column | str) -> DataFrame:
         sized = some.select("file", "block", "row", (F.octet_length("value") + opening).alias("size"), *columns)
@@ -113,7 +123,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def header_field(name: str) -> Column:
     """The value of a record's header field; null if it has none."""
-    value = F.regexp_extract("header", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
+    value = F.regexp_extract("header", rf"(?dim)^{name}:[ \t]*([^\r\n]*)", 1)
     return F.when(value != "", value)
 
 
