@@ -60,7 +60,7 @@ class Items:
     """The q-grams of some benchmark items, ready to be looked up.
 
     edits: how many an occurrence may have; bound: the q-grams it shares then at least. Items
-    too short to share any have no bound and can't be found.
+    too short to share any are looked for as they stand, see short_items.
     """
 
     def __init__(self, texts: list[str], edit_share: float):
@@ -80,6 +80,20 @@ class Items:
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
 
+    def short_items(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, start) wherever whole words are an item of under Q characters."""
+        blank = np.flatnonzero(np.r_[True, data == 32])  # before the words that follow; the first text begins with one
+        for size in np.unique(self.sizes[(self.sizes > 0) & (self.sizes < Q)]):
+            start = blank[blank + size < len(data)]
+            start = start[data[start + size] == 32]
+            text = np.searchsorted(bounds, start, side="right") - 1
+            inside = start + size < bounds[text + 1]
+            start, text = start[inside], text[inside]
+            words = np.ascontiguousarray(data[start[:, None] + np.arange(size)]).view(f"S{size}").ravel()
+            for item in np.flatnonzero(self.sizes == size):
+                for at in np.flatnonzero(words == self.texts[item]):
+                    yield int(text[at]), int(item), int(start[at])
+
     def regions(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """(text, item, first diagonal of the band) where enough q-grams are shared."""
         grams = _grams(data)
@@ -142,8 +156,9 @@ def search(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]
     edits, size = items.edits[item], items.sizes[item]
     # Regions have their full length at a text's ends too; zeros, which no item holds, stand beyond the text.
     first, last = diagonal - edits, diagonal + 2 * (2 * edits + 1) + size + edits
-    low, high = np.maximum(first, bounds[text]), np.minimum(last, bounds[text + 1])
-    found = set()
+    # Blanks before a text's first word and after its last one are none of its characters.
+    low, high = np.maximum(first, bounds[text] + (data[bounds[text]] == 32)), np.minimum(last, bounds[text + 1] - 1)
+    found = {(t, i, start, start + int(items.sizes[i]), 0) for t, i, start in items.short_items(data, bounds)}
     step = max(1, CELLS // max(1, int((last - first).max(initial=1))))
     for i in range(0, len(text), step):
         some = range(i, min(i + step, len(text)))
@@ -187,8 +202,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
 
     Returns doc_id, item_id, start, end (characters of the whole text, end exclusive) and
     edits, which are up to edit_share of the item's characters. Clean texts give no row. Items of
-    under Q characters, nulls included, are too short to be found; repeated rows of docs
-    give repeated rows; other columns are ignored.
+    under Q characters must stand unchanged between word bounds. Null items and those without letters or
+    digits are never found; repeated rows of docs give repeated rows; other columns are ignored.
     """
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, start long, end long, edits int"
