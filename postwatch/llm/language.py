@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwatch.llm.storage import stored
@@ -62,36 +62,35 @@ class TextLanguages:
 def learn_languages(labelled: DataFrame) -> TextLanguages:
     """Fit the text model to labelled (doc_id, text, lang). Rows without a language are ignored."""
     known = labelled.where("lang is not null and doc_id is not null and text is not null")
-    order = F.xxhash64("doc_id")
-    langs = [row["lang"] for row in known.select("lang").distinct().orderBy("lang").collect()]
-    sums = []
-    for lang in langs:
-        chosen = known.where(F.col("lang") == lang).select("doc_id").distinct().orderBy(order, "doc_id").limit(MAX_TEXTS)
-        texts = known.join(F.broadcast(chosen), "doc_id", "left_semi").where(F.col("lang") == lang).select("text")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(_BUCKETS, np.int64)
-            for batch in batches:
-                for part in slices(batch):
-                    total += sum(_trigrams(part.column("text")))
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-        counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-        row = np.full(_BUCKETS, 0.5)
-        row[counts["bucket"].to_numpy(np.int64)] += counts["n"].to_numpy(np.int64)
-        sums.append(np.log(row / row.sum()))
-    return TextLanguages(langs, np.stack(sums, 1) if sums else np.zeros((_BUCKETS, 0)))
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= MAX_TEXTS)
+    texts = known.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("lang", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total: dict[str, np.ndarray] = {}
+            for part in slices(batch):
+                for lang, trigrams in zip(part.column("lang").to_pylist(), _trigrams(part.column("text"))):
+                    total[lang] = total.get(lang, 0) + trigrams
+            for lang, trigrams in total.items():
+                used = np.flatnonzero(trigrams)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(trigrams[used])], ["lang", "bucket", "n"])
+
+    counts = texts.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    langs = sorted(set(counts["lang"]))
+    sums = np.full((_BUCKETS, len(langs)), 0.5)
+    np.add.at(sums, (counts["bucket"].to_numpy(np.int64), np.searchsorted(langs, counts["lang"]) if langs else []), counts["n"].to_numpy(np.int64))
+    return TextLanguages(langs, np.log(sums / sums.sum(0)))
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text without scripts, styles, comments and tags."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    """A page's text without scripts, styles, comments and tags. One that isn't closed goes on to the page's end."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*+>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>", " ")
 
 
 def declared_language(html: Column) -> Column:
     """The language code in the html tag; null if there is none."""
-    code = F.lower(F.regexp_extract(html, r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    code = F.lower(F.regexp_extract(html, r"(?is)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     return F.when(code != "", code)
 
 
