@@ -43,7 +43,11 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """One form for addresses that lead to the same page: no scheme, www., fragment, tracking field or last slash."""
+    """One form for addresses that lead to the same page: no scheme, www., fragment, tracking field or last slash.
+
+    An address without a scheme begins with its host.
+    """
+    url = F.when(F.contains(url, F.lit("://")), url).otherwise(F.concat(F.lit("://"), F.regexp_replace(url, "^/+", "")))
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     fields = F.array_sort(F.filter(F.split(query, "&"), lambda f: (f != "") & ~f.rlike(r"^(utm_\w+|ref|fbclid|gclid)(=|$)")))
     host = F.regexp_replace(F.regexp_replace(host_of(url), r"^www\.", ""), r":(80|443)$", "")
@@ -88,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], listed: DataFrame) -> Da
     Repeated rows stay; other columns are ignored.
     """
     spark = pages.sparkSession
-    keys = listed.where("url is not null").select(canonical(F.col("url")).alias("key")).distinct()
+    keys = listed.where("url is not null").select(canonical(F.col("url")).alias("key")).where("key <> ''").distinct()
     words = spark.sparkContext.broadcast(bloom_filter(keys.select(F.xxhash64("key").alias("hash"))))
 
     @F.pandas_udf("boolean")
