@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.llm.storage import stored, unused
+from postwatch.llm.storage import own_columns, stored, unused
 
 #: How far a document's own domain label is believed; the rest follows its text.
 TRUST = 0.9
@@ -47,9 +47,12 @@ def mixing_rates(docs: DataFrame, targets: Mapping[str, float], domain: str = "s
     to sum to 1 and to the number of tokens in docs. Other and null domains are judged by
     their text alone. copies is rate, rounded up or down by a hash of the row, so that the
     totals hold. Every row stays, with 0 copies where it is to be left out. Columns of docs
-    that are called rate or copies are replaced; an empty table stays empty.
+    that are called rate or copies are replaced; an empty table stays empty. Without targets,
+    each row is to be read once.
     """
     docs = docs.drop("rate", "copies")
+    if not targets:
+        return docs.withColumns({"rate": F.lit(1.0), "copies": F.lit(1).cast("long")})
     names = {c: unused(docs, c) for c in ("tokens", "own", *_BANDS)}
     cell = [names["own"], *(names[b] for b in _BANDS)]
     banded = _banded(docs, domain, names)
@@ -62,7 +65,7 @@ def mixing_rates(docs: DataFrame, targets: Mapping[str, float], domain: str = "s
     with_rate = banded.join(F.broadcast(rates), cell)
     chance = F.pmod(F.xxhash64("text", *([F.col("doc_id")] if "doc_id" in docs.columns else [])), F.lit(1 << 20)) / (1 << 20)
     copies = F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)
-    return with_rate.select(*docs.columns, "rate", copies.cast("long").alias("copies"))
+    return with_rate.select(*own_columns(docs), "rate", copies.cast("long").alias("copies"))
 
 
 def _solve(cells: DataFrame, own: str, bands: list[str], domains: list[str], targets: Mapping[str, float]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwatch.llm.storage import stored, unused
+from postwatch.llm.storage import own_columns, stored, unused
 
 #: Strong kinds: pattern, the group whose length counts, and its least length. Their order breaks ties.
 KINDS: dict[str, tuple[str, int, int]] = {
@@ -117,13 +117,16 @@ def report(found: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """docs with every secret in text replaced by mark. All rows and columns stay; overlapping spans get one mark."""
+    """docs with every secret in text replaced by mark.
+
+    All rows and columns stay, whatever they are called; overlapping spans get one mark.
+    """
     found = find_secrets(docs).select("doc_id", "text_hash", F.array_sort(F.concat("strong", "weak")).alias("spans"))
     found = stored(found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]), "redactions")
-    spans, hashed = unused(docs, "spans"), unused(docs, "text_hash")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias(spans))
+    spans, hashed, key, key_hash = (unused(docs, name) for name in ("spans", "text_hash", "found_id", "found_hash"))
+    found = found.select(F.col("doc_id").alias(key), F.col("text_hash").alias(key_hash), F.col("spans").alias(spans))
     own = docs.withColumn(hashed, F.xxhash64("text"))
-    same = own["doc_id"].eqNullSafe(found["_id"]) & (own[hashed] == found["_hash"])
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.col(hashed) == F.col(key_hash))
 
     def cut(done: Column, s: Column) -> Column:
         between = F.substring("text", done["at"] + 1, s["start"] - done["at"])
@@ -133,4 +136,4 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(clean)
-    return own.join(found, same, "left").withColumn("text", text).select(docs.columns)
+    return own.join(found, same, "left").withColumn("text", text).select(own_columns(docs))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwatch.session import checkpoint_root
 
@@ -26,6 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of df, also those with dots in their names."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def unused(df: DataFrame, name: str) -> str:
     """name, with underscores added until no column of df is called so."""
     taken = {c.lower() for c in df.columns}
