@@ -66,3 +66,28 @@ def test_listed_addresses_and_rules(spark, monkeypatch, blocks):
     assert {i for i, r in got.items() if r.verdict == "block"} == {1, 2, 3, 4, 9} and len(got) == len(pages)
     assert (got[0].rule, got[0].host, got[0].path, got[6].host) == ("a.com/x/", "a.com", "/x/1", "")
     assert urls.judge_urls(df.limit(0), rules, listed.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("end", ["\u2028", "\u2029", "\x85", "\x0b", "\r\n", "\n\n", "\r\n\r\n"])
+def test_addresses_can_not_break_archive_headers(spark, scratch, end):
+    pages = [(1, f"http://a.org/{end}Content-Length: 3{end}", "a whole page"), (2, "http://b.org/", "the next page"), (3, end, "")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/w")
+    records = warc.read_archives(spark, f"{scratch}/w")
+    assert sorted(bytes(r.payload).decode() for r in records.collect()) == ["", "a whole page", "the next page"]
+    assert sorted((r.page_id, r.payload_bytes) for r in warc.record_summary(records).collect()) == [(1, 12), (2, 13), (3, 0)]
+
+
+def test_markup_that_never_ends_takes_no_longer(spark):
+    parts = ["<", "<!--", "<script ", "<html lang ", "<style>", "</script ", "lang = "]
+    pages = [(i, part * 300_000) for i, part in enumerate(parts)] + [(10, "a<!-- b --> c<script>d</script >e<b>f</b>g < h"), (11, "a<script>b")]
+    df = spark.createDataFrame(pages, "page_id int, html string").repartition(len(pages), "page_id")
+    got = {r.page_id: r for r in df.select("page_id", language.visible_text(df.html).alias("text"), language.declared_language(df.html).alias("lang")).collect()}
+    assert got[10].text.split() == ["a", "c", "e", "f", "g", "<", "h"] and got[11].text.split() == ["a"]
+    assert {r.lang for r in got.values()} == {None}
+
+
+def test_listed_addresses_need_no_scheme(spark):
+    listed = spark.createDataFrame([("c.org/p",), ("//d.org/q/",), ("",), ("://",)], "url string")
+    pages = ["http://c.org/p", "https://www.d.org/q", "http://c.org/other", "no address", "", None, "http://", "c.org/p"]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id int, url string")
+    assert {r.page_id for r in urls.judge_urls(df, [], listed).collect() if r.verdict == "block"} == {0, 1, 7}
