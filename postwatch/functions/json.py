@@ -11,18 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not one JSON value.
-
-    The parser stops after the first complete value.  So the text is parsed
-    once as the only item of a list and once as the only field of an object:
-    text with anything but blanks after its value breaks one of the two.
-    """
-    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(item.isNotNull(), field(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v"))
+# What follows a value in the list that it is parsed in.
+_END = "end of value 5c1f0b7e9a"
 
 
 def with_parsed(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
@@ -33,10 +26,20 @@ def with_parsed(df: DataFrame, text: Column, name: str = "v") -> DataFrame:
     for every reference in the predicate.  Producing the parsed value as the
     output of a one-element ``inline`` generator keeps it in one place:
     predicates on generator output stay above the generator.  Of a repeated
-    key the last value counts, which Spark allows by a session setting.
+    key the last value counts; this sets ``spark.sql.variant.allowDuplicateKeys``
+    in the session.
+
+    The parser stops after the first complete value.  So the text is parsed as
+    the first item of a list that has an end mark as its second one: text with
+    anything but blanks after its value, or with several values, puts
+    something else there.  The value is null then.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+    once = lambda c: F.inline(F.array(F.struct(c.alias(name))))
+    listed = df.select("*", once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))))
+    v = F.col(name)
+    whole = F.try_variant_get(v, "$[1]", "string") == F.lit(_END)
+    return listed.select(*[f"`{c}`" for c in df.columns], once(F.when(whole, field(v, "$[0]"))))
 
 
 def kind(v: Column) -> Column:
@@ -67,7 +70,7 @@ def as_integer(v: Column) -> Column:
     k = kind(v)
     s = F.variant_get(v, "$", "string")
     return (
-        F.when(k.isin(*_INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
+        F.when(k.isin(*INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
         .when((k == F.lit("STRING")) & s.rlike("\\A[0-9]+\\z"), s.try_cast("bigint"))
     )
 

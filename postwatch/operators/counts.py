@@ -77,11 +77,15 @@ def community_mentions(posts: DataFrame, profile: Profile = COARSE) -> DataFrame
     """
     size = profile.keyed_window
     counts = community_counts(eligible_posts(posts, profile).select("ts", "community"), size)
+    return folded_mentions(counts, profile, window_grid(posts.select("ts"), size) if profile.fold_always else None)
+
+
+def folded_mentions(counts: DataFrame, profile: Profile, grid: DataFrame | None) -> DataFrame:
+    """Mentions from post counts per (window, community); ``grid`` holds the windows that must have a fold row."""
     named = counts.filter(F.col("count") >= 2)
     singles = counts.filter(F.col("count") == 1).select("window", F.lit(1).alias("weight"))
-    if profile.fold_always:
-        grid = window_grid(posts.select("ts"), size).select("window", F.lit(0).alias("weight"))
-        singles = singles.unionByName(grid)
+    if grid is not None:
+        singles = singles.unionByName(grid.select("window", F.lit(0).alias("weight")))
     folded = singles.groupBy("window").agg(F.sum("weight").cast("long").alias("count"))
     folded = folded.select("window", F.lit(profile.fold_label).alias("community"), "count")
     return named.unionByName(folded)
@@ -99,6 +103,11 @@ def posts_distribution(posts: DataFrame, profile: Profile = COARSE) -> DataFrame
     counts = community_counts(
         eligible_posts(posts, profile).select("ts", "community"), profile.keyed_window
     )
+    return distribution_of(counts, profile)
+
+
+def distribution_of(counts: DataFrame, profile: Profile) -> DataFrame:
+    """The distribution from post counts per (window, community)."""
     return (
         counts.groupBy("window", F.col("count").alias("n_posts"))
         .agg(F.count(F.lit(1)).alias("count"))

@@ -10,10 +10,11 @@ without running it, so backfills and audits can report late posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postwatch.functions.time import window_index, window_of
+from postwatch.operators.windows import with_max_before
 
 
 def trigger_watermarks(
@@ -27,17 +28,17 @@ def trigger_watermarks(
     is ``lag_triggers`` 2 when every trigger is one micro-batch.
 
     The table has one row per non-empty trigger, so its size is the arrival
-    span over the trigger length, not the row count; the running max over it
-    is a single ordered pass.
+    span over the trigger length, not the row count.
     """
     per_trigger = posts.groupBy(window_index("arrived_at", trigger_seconds).alias("trigger")).agg(
-        F.max("ts").alias("max_ts")
-    )
-    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -lag_triggers)
-    return per_trigger.select(
-        "trigger",
-        (F.max("max_ts").over(earlier) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
+        F.max("ts").alias("newest"), F.min("arrived_at").alias("began")
     )
+    for _ in range(lag_triggers):
+        # What was newest never falls, so its maximum over earlier triggers is its value one trigger before.
+        per_trigger = with_max_before(per_trigger, [], "began", [], before=F.col("newest")).select(
+            "trigger", "began", F.col("before").alias("newest")
+        )
+    return per_trigger.select("trigger", (F.col("newest") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
 
 
 def with_lateness(
@@ -68,9 +69,16 @@ def final_counts(
     trigger_seconds: int = 3,
     delay_seconds: int = 30,
     lag_triggers: int = 1,
+    report: Observation | None = None,
 ) -> DataFrame:
-    """Kept rows per (window, community): what the watermarked stream emits once, final."""
-    kept = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds, lag_triggers).filter(~F.col("late"))
+    """Kept rows per (window, community): what the watermarked stream emits once, final.
+
+    ``report`` learns, once the result is computed, the numbers of ``kept`` and ``late`` rows.
+    """
+    rows = with_lateness(posts, window_seconds, trigger_seconds, delay_seconds, lag_triggers)
+    if report is not None:
+        rows = rows.observe(report, F.count_if(~F.col("late")).alias("kept"), F.count_if("late").alias("late"))
+    kept = rows.filter(~F.col("late"))
     return kept.groupBy("window", "community").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -100,3 +100,24 @@ def frequent_words(
         .filter(F.col("count") >= F.col("tokens") * F.lit(min_share))
         .select("window", "word", "count")
     )
+
+
+def trending_words(posts: DataFrame, profile: Profile, seconds: int = 3600) -> DataFrame:
+    """Each word's share of a window's kept words against its share in the window before.
+
+    ``previous_share`` is 0 for a word that the window directly before doesn't
+    have, and ``growth`` is null then.  A window's shares are also added to the
+    window after it, so both meet in one aggregate and no join of words is needed.
+    """
+    words = posts.select(window_of("ts", seconds), F.explode(profile_words(profile)).alias("word"))
+    counts = words.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy("window").agg(F.sum("count").alias("total"))
+    shares = counts.join(totals, "window").select(
+        F.col("window.start").alias("start"), "word", "count", (F.col("count") / F.col("total")).alias("share"))
+    step = F.make_interval(secs=F.lit(seconds))
+    after = shares.select((F.col("start") + step).alias("start"), "word", F.col("share").alias("before"))
+    both = shares.unionByName(after, allowMissingColumns=True).groupBy("start", "word").agg(
+        F.max("count").alias("count"), F.max("share").alias("share"), F.coalesce(F.max("before"), F.lit(0.0)).alias("previous_share"))
+    return both.filter("count is not null").select(
+        F.col("start").alias("window_start"), (F.col("start") + step).alias("window_end"), "word", "count", "share", "previous_share",
+        F.try_divide("share", "previous_share").alias("growth"))

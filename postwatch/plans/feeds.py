@@ -33,7 +33,10 @@ def _grid(posts: DataFrame, profile: Profile, seconds: int) -> DataFrame | None:
 
 
 def rate_messages(posts: DataFrame, profile: Profile) -> DataFrame:
-    rate = C.post_rate(posts, profile)
+    return pack_rate(C.post_rate(posts, profile), profile)
+
+
+def pack_rate(rate: DataFrame, profile: Profile) -> DataFrame:
     if profile.quoted_rate:
         payload = F.struct(
             F.col("count").cast("string").alias("count"), F.col("duration").cast("string").alias("duration")
@@ -44,45 +47,61 @@ def rate_messages(posts: DataFrame, profile: Profile) -> DataFrame:
 
 
 def minute_messages(posts: DataFrame, profile: Profile) -> DataFrame:
-    ppm = C.posts_per_minute(posts)
+    return pack_minutes(C.posts_per_minute(posts), profile)
+
+
+def pack_minutes(ppm: DataFrame, profile: Profile) -> DataFrame:
     return to_messages(ppm, POSTS_PER_MINUTE, F.struct("count", "duration", "time"), profile.rate_key)
 
 
 def mentions_messages(posts: DataFrame, profile: Profile) -> DataFrame:
-    rows = C.community_mentions(posts, profile)
+    return pack_mentions(C.community_mentions(posts, profile), profile, _grid(posts, profile, profile.keyed_window))
+
+
+def pack_mentions(rows: DataFrame, profile: Profile, grid: DataFrame | None) -> DataFrame:
     packed = collect_window(
         rows,
         {"subreddit": F.col("community"), "count": F.col("count")},
         [F.when(F.col("community") == profile.fold_label, 0).otherwise(1), -F.col("count"), F.col("community")],
-        _grid(posts, profile, profile.keyed_window),
+        grid,
     )
     return to_messages(packed, REDDIT_MENTIONS_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
 def distribution_messages(posts: DataFrame, profile: Profile) -> DataFrame:
     """One list per window of how many communities had exactly n posts, by n ascending."""
+    return pack_distribution(C.posts_distribution(posts, profile), profile, _grid(posts, profile, profile.keyed_window))
+
+
+def pack_distribution(rows: DataFrame, profile: Profile, grid: DataFrame | None) -> DataFrame:
     packed = collect_window(
-        C.posts_distribution(posts, profile),
+        rows,
         {"subreddit": F.col("label"), "count": F.col("count")},
         [F.col("n_posts")],
-        _grid(posts, profile, profile.keyed_window),
+        grid,
     )
     return to_messages(packed, REDDIT_POSTS_PROPORTION, list_payload(profile.keyed_window), profile.list_key)
 
 
 def word_messages(posts: DataFrame, profile: Profile) -> DataFrame:
-    rows = W.word_counts(posts, profile)
+    return pack_words(W.word_counts(posts, profile), profile, _grid(posts, profile, profile.keyed_window))
+
+
+def pack_words(rows: DataFrame, profile: Profile, grid: DataFrame | None) -> DataFrame:
     packed = collect_window(
         rows,
         {"word": F.col("word"), "count": F.col("count")},
         [-F.col("count"), F.col("word")],
-        _grid(posts, profile, profile.keyed_window),
+        grid,
     )
     return to_messages(packed, WORD_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 
 def nsfw_messages(posts: DataFrame, profile: Profile) -> DataFrame:
-    packed = C.nsfw_lists(posts.select("ts", "nsfw"), profile.keyed_window, _grid(posts, profile, profile.keyed_window))
+    return pack_nsfw(C.nsfw_lists(posts.select("ts", "nsfw"), profile.keyed_window, _grid(posts, profile, profile.keyed_window)), profile)
+
+
+def pack_nsfw(packed: DataFrame, profile: Profile) -> DataFrame:
     return to_messages(packed, NSFW_COUNT_BATCH, list_payload(profile.keyed_window), profile.list_key)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.time import flatten_window, window_grid, window_of
+from postwatch.operators import audits as AUDIT
 from postwatch.operators import counts as C
 from postwatch.operators import dedup as DEDUP
 from postwatch.operators import lateness as LATE
@@ -20,6 +21,7 @@ from postwatch.operators import messages as M
 from postwatch.operators import rank as R
 from postwatch.operators import words as W
 from postwatch.operators.windows import windowed_counts
+from postwatch.plans.corrections import late_corrections
 from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
 from postwatch.profiles import COARSE, FINE
 from postwatch.schema import (
@@ -235,6 +237,11 @@ def approx_top_words_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_window(W.frequent_words(_posts(spark, folder), FINE, 3600, 0.001))
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fine word's share of an hour's words against its share in the hour before."""
+    return W.trending_words(_posts(spark, folder), FINE)
+
+
 # ------------------------------------------------------------ feeds
 
 def coarse_metric_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +361,11 @@ def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     return history_rows(_messages(spark, folder))
 
 
+def metric_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages: every stretch of time for which a metric of a topic has no readable message."""
+    return AUDIT.metric_feed_gaps(_messages(spark, folder))
+
+
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard frames of every non-null metric message."""
     return M.dashboard_frames(_messages(spark, folder))
@@ -375,6 +387,11 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
     return REC.quarantine_records(_records(spark, folder))
 
 
+def recover_rejected_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts of quarantined records whose flag or time was only written in another form."""
+    return REC.recover_posts(_records(spark, folder))
+
+
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined records per topic and reason."""
     return REC.reject_summary(_records(spark, folder))
@@ -397,6 +414,11 @@ def new_posts_feed(spark: SparkSession, folder: str, community: str = "all") ->
     return CAP.new_posts_feed(TB.read_listing_captures(spark, folder), community)
 
 
+def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures of a listing that came too late to repeat any post already seen."""
+    return AUDIT.listing_gaps(TB.read_listing_captures(spark, folder))
+
+
 def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per post id, the first delivered version."""
     return CAP.dedup_posts(_posts(spark, folder))
@@ -416,6 +438,11 @@ def late_posts(spark: SparkSession, folder: str) -> DataFrame:
     return LATE.late_posts(_posts(spark, folder), 30, 3, 30)
 
 
+def late_metric_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Coarse messages that late posts made wrong, with the value that was sent."""
+    return late_corrections(_posts(spark, folder), COARSE)
+
+
 def stream_new_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts not already emitted for their id within the last hour of arrival."""
     return DEDUP.first_within(_posts(spark, folder), 1.0)

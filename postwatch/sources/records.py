@@ -21,6 +21,12 @@ from postwatch.schema import ERROR, POST_FIELDS, RECORDS_DDL
 # ISO-8601 instant: date, 'T', time, optional fraction, then Z or an offset.
 ISO_INSTANT = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\\z"
 
+# A time without a zone, which is taken as UTC: seconds and fraction may be missing.
+PLAIN_TIME = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?\\z"
+
+# The first and the last second of the years 0001 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 REQUIRED = ("id", "community", "nsfw", "ts")
 
 REASONS = ("null_value", "not_json", "not_object", "missing_field", "bad_field")
@@ -107,15 +113,21 @@ def decode_posts(raw: DataFrame, field_map: dict[str, str] | None = None) -> Dat
     """
     d = with_decoding(raw, field_map).filter(F.col("reason").isNull())
     v = F.col("v")
+    ts = J.as_string(J.field(v, _path("ts", field_map))).try_cast("timestamp")
+    return _typed_posts(d, ts, F.variant_get(J.field(v, _path("nsfw", field_map)), "$", "boolean"), field_map)
+
+
+def _typed_posts(d: DataFrame, ts: Column, nsfw: Column, field_map: dict[str, str] | None) -> DataFrame:
+    v = F.col("v")
 
     def text(name: str) -> Column:
         return J.as_string(J.field(v, _path(name, field_map)))
 
     return d.select(
         text("id").alias("id"),
-        text("ts").try_cast("timestamp").alias("ts"),
+        ts.alias("ts"),
         text("community").alias("community"),
-        F.variant_get(J.field(v, _path("nsfw", field_map)), "$", "boolean").alias("nsfw"),
+        nsfw.alias("nsfw"),
         text("title").alias("title"),
         text("author").alias("author"),
         text("self_text").alias("self_text"),
@@ -126,6 +138,47 @@ def decode_posts(raw: DataFrame, field_map: dict[str, str] | None = None) -> Dat
     )
 
 
+def lenient_flag(v: Column) -> Column:
+    """A flag written as true or false, yes or no, or 1 or 0, as text in any case too; else null."""
+    word = F.when(J.kind(v).isin("BOOLEAN", "STRING", *J.INTEGER_TYPES), F.variant_get(v, "$", "string"))
+    return F.when(word.rlike("\\A(?i:true|yes|1)\\z"), True).when(word.rlike("\\A(?i:false|no|0)\\z"), False)
+
+
+def lenient_time(v: Column) -> Column:
+    """An instant written with a zone, without one (UTC), or as whole epoch seconds; else null."""
+    text = J.as_string(v)
+    seconds = F.when(J.kind(v).isin(*J.INTEGER_TYPES), F.variant_get(v, "$", "bigint"))
+    known = (
+        F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+        # A zone is only understood after seconds.
+        .when(text.rlike(PLAIN_TIME), F.concat(text, F.when(F.length(text) == len("0000-00-00T00:00"), ":00Z").otherwise("Z")).try_cast("timestamp"))
+        .when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+    )
+    return F.when(F.unix_seconds(known).between(FIRST_SECOND, LAST_SECOND), known)
+
+
+def _with_recovery(raw: DataFrame, field_map: dict[str, str] | None) -> DataFrame:
+    """Adds ``found``, the ts and nsfw of rejected records that can be read after all; null for all others."""
+    d = with_decoding(raw, field_map)
+    f = _fields(F.col("v"), field_map)
+    named = (F.length(J.as_string(f["id"])) > 0) & (F.length(J.as_string(f["community"])) > 0)
+    ts, nsfw = lenient_time(f["ts"]), lenient_flag(f["nsfw"])
+    readable = (F.col("reason") == "bad_field") & named & ts.isNotNull() & nsfw.isNotNull()
+    return d.withColumn("found", F.when(readable, F.struct(ts.alias("ts"), nsfw.alias("nsfw"))))
+
+
+def recover_posts(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
+    """Posts of records that were rejected only because their flag or time is written in another form."""
+    found = _with_recovery(raw, field_map).filter(F.col("found").isNotNull())
+    return _typed_posts(found, F.col("found.ts"), F.col("found.nsfw"), field_map)
+
+
+def still_rejected(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
+    """The quarantine without the records that ``recover_posts`` recovers."""
+    d = _with_recovery(raw, field_map).filter(F.col("reason").isNotNull() & F.col("found").isNull())
+    return d.select("topic", "partition", "offset", "value", "reason", error_message(F.col("reason")).alias("message"))
+
+
 def error_message(reason: Column) -> Column:
     """``{"type": "ERROR", "data": {"error": reason}}``."""
     return F.to_json(F.struct(F.lit(ERROR).alias("type"), F.struct(reason.alias("error")).alias("data")))

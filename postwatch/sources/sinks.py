@@ -80,6 +80,17 @@ def write_ingest_batch(raw: DataFrame, posts_path: str, rejects_path: str, batch
         raw.unpersist()
 
 
+def write_recovered(raw: DataFrame, posts_path: str, rejects_path: str, run: str) -> None:
+    """Appends recovered posts to the post table and writes the rest of the quarantine.
+
+    Both go under ``batch_id=<run>``; running the repair again under the same
+    name replaces what it wrote and appends nothing twice.
+    """
+    part = f"batch_id={run}"
+    REC.recover_posts(raw).write.mode("overwrite").parquet(os.path.join(posts_path, part))
+    REC.still_rejected(raw).write.mode("overwrite").parquet(os.path.join(rejects_path, part))
+
+
 def write_metrics(
     messages: DataFrame,
     *,

@@ -45,16 +45,6 @@ def rate(spark: SparkSession, out: str) -> DataFrame:
     return flatten_window(S.latest_state(spark, out, ["window"]))
 
 
-def publish_mentions(spark: SparkSession, landing: str, checkpoint: str, sink: str, delay_seconds: int = 86_400) -> None:
-    """Writes the community list of each closed 3 s window of the newly landed files to ``sink``, once."""
-    stream = S.read_posts_stream(spark, landing, None)
-    S.run_available(S.chained_mentions(stream, FINE, delay_seconds), checkpoint, path=sink)
-
-
-def published_mentions(spark: SparkSession, sink: str) -> DataFrame:
-    return flatten_window(spark.read.parquet(sink))
-
-
 def publish_fine_metrics(spark: SparkSession, landing: str, checkpoint: str, sink: str, delay_seconds: int = 86_400) -> None:
     """Writes fine word-count and NSFW-count messages of the newly landed files to ``sink``.
 
