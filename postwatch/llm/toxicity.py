@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postwatch.llm.text import runs, slices, text_bytes, word_hashes
 
 #: Words in a window, and from one window's start to the next.
-WINDOW, STEP = 24, 18
+WINDOW, STEP = 24, 12
 #: Windows that the network reads side by side; their states stay in the processor's cache.
 SIDE_BY_SIDE = 1024
 #: Clean and toxic texts that a model is fitted to, at most; which ones, a hash decides.
