@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pairs of token ids whose counts a task holds at once (about 13 bytes each); more pairs take more passes.
 PAIRS = 8_000_000
 
-Encoder = Callable[[list[str]], list[list[int]]]
+#: Bytes of text whose tokens a task holds at once.
+TEXT_BYTES = 500_000
+
+Encoder = Callable[[list[str]], list[np.ndarray]]
 
 
 def byte_level(vocabulary: str) -> tuple[Encoder, list[bytes]]:
@@ -49,7 +53,7 @@ def byte_level(vocabulary: str) -> tuple[Encoder, list[bytes]]:
     pieces = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         pieces[i] = token
-    return lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], pieces
+    return lambda texts: [encoding.encode_to_numpy(" " + t, disallowed_special=()) for t in texts], pieces
 
 
 def piece_level(model: bytes) -> tuple[Encoder, list[bytes]]:
@@ -57,7 +61,7 @@ def piece_level(model: bytes) -> tuple[Encoder, list[bytes]]:
     encoding = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = [bytes([int(encoding.id_to_piece(i)[1:-1], 16)]) if encoding.is_byte(i)
               else encoding.id_to_piece(i).replace("▁", " ").encode() for i in range(encoding.vocab_size())]
-    return lambda texts: encoding.encode(texts, num_threads=1), pieces
+    return lambda texts: [np.array(ids, np.uint32) for ids in encoding.encode(texts, num_threads=1)], pieces
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -93,68 +97,71 @@ def links(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.cumsum(side, dtype=np.int64)[ends] - side[ends] for side in cuts)
 
 
-def _lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(values, pa.int32()))
+def _lists(counts: np.ndarray, values: np.ndarray, kind: pa.DataType = pa.int32()) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(values, kind))
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> DataFrame:
-    """doc_id, a, b, a_groups and b_groups of each row of docs (doc_id, text).
+    """doc_id, a, b, a_groups, b_groups, links and groups_sha256 of each row of docs (doc_id, text).
 
     a and b are the token ids of both tokenizers for a blank and the text; a_groups and b_groups tell how
-    many of them each group has. All are empty where the text is null or empty, or where one
-    side's tokens don't give back its bytes. Repeated rows stay; other columns are ignored.
+    many of them each group has. links has a number for each pair of tokens that overlap: a's id times the
+    size of the second vocabulary, plus b's id. groups_sha256 is a digest of the groups, written like 5,7|9;3|4,6. All
+    are empty where the text is null or empty, or where one side's tokens don't give back its
+    bytes. Repeated rows stay; other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     sent = context.broadcast((byte_vocabulary, piece_model))
     kind = docs.schema["doc_id"].dataType.simpleString()
+    # Short numbers halve what tasks hold of a table's links; only two very large vocabularies need long ones.
+    link, link_type = ("int", pa.int32()) if np.prod([len(s) for s in token_sizes(byte_vocabulary, piece_model)]) < 2**31 else ("long", pa.int64())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [byte_level(sent.value[0]), piece_level(sent.value[1])]
         sizes = [np.array([len(p) for p in pieces]) for _, pieces in sides]
+        names = tuple([f"{i}{mark}" for mark in (",", end) for i in range(len(size))] for size, end in zip(sizes, "|;"))
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=TEXT_BYTES):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = [encode(texts) for encode, _ in sides]
                 for i, text in enumerate(texts):
                     whole = b" " + text.encode()
-                    if not text or any(b"".join(map(pieces.__getitem__, side[i])) != whole for side, (_, pieces) in zip(ids, sides)):
-                        ids[0][i] = ids[1][i] = []
+                    # Byte-level tokens can only leave bytes out, not change them.
+                    same = sizes[0][ids[0][i]].sum() == len(whole) and b"".join(map(sides[1][1].__getitem__, ids[1][i].tolist())) == whole
+                    if not text or not same:
+                        ids[0][i] = ids[1][i] = np.zeros(0, np.uint32)
                 counts = [np.array([len(x) for x in side], np.int64) for side in ids]
-                flat = [np.fromiter((x for row in side for x in row), np.int64, n.sum()) for side, n in zip(ids, counts)]
+                flat = [np.concatenate(side).astype(np.int64) for side in ids]
                 a, b = (np.cumsum(size[x]) for size, x in zip(sizes, flat))
                 ends = shared_cuts(a, b) if len(a) else np.zeros(0, np.int64)
                 groups = [np.diff(at, prepend=-1) for at in (ends, np.searchsorted(b, a[ends]))]
                 per_text = np.diff(np.searchsorted(ends, np.r_[0, np.cumsum(counts[0])]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *map(_lists, counts, flat), *(_lists(per_text, g) for g in groups)],
-                    ["doc_id", "a", "b", "a_groups", "b_groups"])
+                at, to = links(*(size[x] for size, x in zip(sizes, flat)))
+                # Two ways of cutting a group overlap in one pair more for each cut of either.
+                linked = _lists(sum(counts) - per_text, flat[0][at] * len(sizes[1]) + flat[1][to], link_type)
+                found = pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *map(_lists, counts, flat), *(_lists(per_text, g) for g in groups), linked],
+                    ["doc_id", "a", "b", "a_groups", "b_groups", "links"])
+                hashes = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in _group_text(found, names)]
+                yield found.append_column("groups_sha256", pa.array(hashes, pa.string()))
 
     return docs.select("doc_id", "text").mapInArrow(
-        align, f"doc_id {kind}, a array<int>, b array<int>, a_groups array<int>, b_groups array<int>")
+        align, f"doc_id {kind}, a array<int>, b array<int>, a_groups array<int>, b_groups array<int>, links array<{link}>, groups_sha256 string")
 
 
-def _linked_ids(batch: pa.RecordBatch, sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each link in a batch of aligned texts, the row and both token ids in one number."""
-    a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a", "b"))
-    at, to = links(sizes[0][a], sizes[1][b])
-    counts = batch.column("a").value_lengths().to_numpy()
-    return np.repeat(np.arange(len(counts)), counts)[at], a[at] * len(sizes[1]) + b[to]
-
-
-def _cut(batch: pa.RecordBatch, tokens: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with up to so many tokens; a longer text is alone."""
-    ends, start = np.cumsum(batch.column("a").value_lengths().to_numpy()), 0
+def _links(batch: pa.RecordBatch, most: int = 250_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with up to so many links, a longer text alone; the row of each link, and the links."""
+    counts = batch.column("links").value_lengths().to_numpy()
+    ends, start = np.cumsum(counts, dtype=np.int64), 0
     while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + tokens, side="right")))
-        yield batch.slice(start, stop - start)
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, side="right")))
+        part = batch.slice(start, stop - start)
+        yield part, np.repeat(np.arange(stop - start), counts[start:stop]), part.column("links").flatten().to_numpy().astype(np.int64)
         start = stop
 
 
-def count_links(aligned: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
-    """pair and documents: in how many rows of aligned tokens of both ids are linked.
-
-    pair is the first id times the size of the second vocabulary, plus the second id. sizes: the bytes of each id.
-    """
+def count_links(aligned: DataFrame) -> DataFrame:
+    """pair and documents: in how many rows each number of links occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -164,9 +171,8 @@ def count_links(aligned: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
             return pairs, np.bincount(back, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
 
         for batch in batches:
-            for part in _cut(batch):
-                row, pair = _linked_ids(part, sizes)
-                most = len(sizes[0]) * len(sizes[1])
+            for _, row, pair in _links(batch):
+                most = int(pair.max(initial=0)) + 1
                 held.append(np.unique(np.unique(row * most + pair) % most, return_counts=True))
                 if sum(len(p) for p, _ in held) > 2_000_000:
                     held = [merged()]
@@ -175,7 +181,7 @@ def count_links(aligned: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, merged())), ["pair", "documents"])
 
-    return aligned.select("a", "b").mapInArrow(count, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
+    return aligned.select("links").mapInArrow(count, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
 
 
 def _blocks(pairs: DataFrame, width: int) -> list[tuple[int, int]]:
@@ -210,29 +216,18 @@ def _group_text(batch: pa.RecordBatch, names: tuple[list[str], list[str]]) -> li
     return ["".join(words[i:j])[:-1] for i, j in zip([0, *ends[:-1]], ends)]
 
 
-def alignment_summary(aligned: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
-    """A line for each row of aligned: token, group and link counts, how usual its links are, and a digest of its groups.
+def alignment_summary(aligned: DataFrame, width: int) -> DataFrame:
+    """A line for each row of align_tokens: token, group and link counts, how usual its links are, and the digest.
 
     n_best counts links to the token that a's token is linked with in most documents, ties included; count_sum adds up
-    the documents of all links.
+    the documents of all links. width: the size of the second vocabulary.
     """
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
-    pairs = stored(count_links(aligned, sizes), "linked-tokens")
-    width = len(sizes[1])
+    sizes = [F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_groups", "n_groups"), ("links", "n_links"))]
+    aligned = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *sizes, "links", "groups_sha256")
+    aligned = stored(aligned, "aligned-tokens")
+    pairs = stored(count_links(aligned), "linked-tokens")
     context = aligned.sparkSession.sparkContext
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = tuple([f"{i}{mark}" for mark in (",", end) for i in range(len(size))] for size, end in zip(sizes, "|;"))
-        for batch in batches:
-            for part in _cut(batch):
-                a, b, groups = (part.column(c).value_lengths().to_numpy().astype(np.int64) for c in ("a", "b", "a_groups"))
-                hashes = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in _group_text(part, names)]
-                # Two ways of cutting a group overlap in one pair more for each cut of either.
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), *map(pa.array, (a, b, groups, a + b - groups, hashes))],
-                    ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
-
     def usual(low: int, high: int) -> DataFrame:
         table = pairs.where((F.col("pair") >= low) & (F.col("pair") < high)).orderBy("pair").toArrow()
         pair, documents = (table[c].to_numpy() for c in ("pair", "documents"))
@@ -243,21 +238,17 @@ def alignment_summary(aligned: DataFrame, sizes: list[np.ndarray]) -> DataFrame:
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pair, documents, best = sent.value
             for batch in batches:
-                for part in _cut(batch):
-                    row, link = _linked_ids(part, sizes)
+                for part, row, link in _links(batch):
                     here = (link >= low) & (link < high)
                     row, at = row[here], np.searchsorted(pair, link[here])
                     sums = [np.bincount(row, x[at], part.num_rows).astype(np.int64) for x in (best, documents)]
                     yield pa.RecordBatch.from_arrays([part.column("row"), *map(pa.array, sums)], ["row", "n_best", "count_sum"])
 
-        return aligned.select("row", "a", "b").mapInArrow(look_up, "row long, n_best long, count_sum long")
+        return aligned.select("row", "links").mapInArrow(look_up, "row long, n_best long, count_sum long")
 
-    known = None
-    for low, high in _blocks(pairs, width):
-        known = usual(low, high) if known is None else known.unionByName(usual(low, high))
+    known = reduce(DataFrame.unionByName, [stored(usual(*block), "usual-links") for block in _blocks(pairs, width)])
     known = known.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    lines = aligned.mapInArrow(digest, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string")
-    return lines.join(known, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return aligned.join(known, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def token_sizes(byte_vocabulary: str, piece_model: bytes) -> list[np.ndarray]:

@@ -125,7 +125,7 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
     with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as b:
         files = a.read(), b.read()
     aligned = alignment.align_tokens(read(spark, folder, "documents"), *files)
-    return alignment.alignment_summary(aligned, alignment.token_sizes(*files))
+    return alignment.alignment_summary(aligned, width=len(alignment.token_sizes(*files)[1]))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

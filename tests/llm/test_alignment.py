@@ -62,13 +62,13 @@ def test_summary_equals_the_plain_version(spark, monkeypatch, files, pairs):
     monkeypatch.setattr(alignment, "PAIRS", pairs)  # with few, the counts take several passes
     texts = TEXTS if pairs > 20 else TEXTS[:6]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, a string, row int")
-    got = alignment.alignment_summary(alignment.align_tokens(docs, *files), alignment.token_sizes(*files))
+    got = alignment.alignment_summary(alignment.align_tokens(docs, *files), len(alignment.token_sizes(*files)[1]))
     assert [tuple(r)[1:] for r in sorted(got.collect())] == plain(texts, files)
 
 
 def test_empty_tables_have_no_alignment(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.alignment_summary(alignment.align_tokens(docs, *files), alignment.token_sizes(*files)).count() == 0
+    assert alignment.alignment_summary(alignment.align_tokens(docs, *files), len(alignment.token_sizes(*files)[1])).count() == 0
 
 
 def test_shared_cuts_are_all_found():
