@@ -62,8 +62,10 @@ class TextLanguages:
 def learn_languages(labelled: DataFrame) -> TextLanguages:
     """Fit the text model to labelled (doc_id, text, lang). Rows without a language are ignored."""
     known = labelled.where("lang is not null and doc_id is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= MAX_TEXTS)
+    chosen = known.select("lang", "doc_id", F.pmod(F.hash("doc_id"), F.lit(64)).alias("slice")).distinct()
+    for group in (["lang", "slice"], ["lang"]):  # slices first, so that no task ranks all texts of a frequent language
+        first = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(first)).where(F.col("n") <= MAX_TEXTS).drop("n")
     texts = known.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
