@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwatch.functions.time import flatten_window, window_grid, window_of
+from postwatch.operators import affinity as AFF
 from postwatch.operators import audits as AUDIT
 from postwatch.operators import counts as C
 from postwatch.operators import dedup as DEDUP
+from postwatch.operators import flags as FLAG
 from postwatch.operators import lateness as LATE
 from postwatch.operators.history import history_rows
 from postwatch.operators import messages as M
@@ -23,6 +25,7 @@ from postwatch.operators import words as W
 from postwatch.operators.windows import windowed_counts
 from postwatch.plans.corrections import late_corrections
 from postwatch.plans.feeds import SWITCHED_ON, metrics_pipeline
+from postwatch.plans.repairs import missing_messages
 from postwatch.profiles import COARSE, FINE
 from postwatch.schema import (
     COUNT_STREAM,
@@ -33,7 +36,9 @@ from postwatch.schema import (
     WORD_COUNT_BATCH,
 )
 from postwatch.sources import captures as CAP
+from postwatch.session import job_folder
 from postwatch.sources import records as REC
+from postwatch.sources import sinks as SINK
 from postwatch.sources import tables as TB
 from postwatch.functions import json as J
 
@@ -366,6 +371,14 @@ def metric_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return AUDIT.metric_feed_gaps(_messages(spark, folder))
 
 
+def refill_metric_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sends each metric topic the messages it lacks, made anew from the archive, and returns them."""
+    missing = missing_messages(_messages(spark, folder), _posts(spark, folder))
+    topics = job_folder(spark, "refilled-topics")
+    SINK.write_to_topics(missing, path=topics)
+    return spark.read.schema(missing.schema).parquet(topics).select(*missing.columns)
+
+
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard frames of every non-null metric message."""
     return M.dashboard_frames(_messages(spark, folder))
@@ -424,6 +437,26 @@ def dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     return CAP.dedup_posts(_posts(spark, folder))
 
 
+def purge_removed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the archive and the captures without removed texts and authors, and returns the rows of both."""
+    cleaned = job_folder(spark, "purged")
+    SINK.write_purged(_posts(spark, folder), TB.read_listing_captures(spark, folder), cleaned)
+    rows = lambda table, name, seen: table.select(
+        F.lit(name).alias("source"), "id", F.col(seen).alias("seen_at"), "ts", "community", "nsfw", "title", "author", "self_text")
+    return rows(_posts(spark, cleaned), TB.POSTS, "arrived_at").unionByName(
+        rows(TB.read_listing_captures(spark, cleaned), TB.LISTING_CAPTURES, "captured_at"))
+
+
+# ------------------------------------------------------------ communities and flags
+
+def related_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """For each community the five others whose authors overlap most with its own."""
+    return AFF.related_communities(_posts(spark, folder))
+
+
+def suspect_nsfw_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's probability of being NSFW as other posts suggest, and whether its flag contradicts it."""
+    return FLAG.suspect_nsfw_flags(CAP.dedup_posts(_posts(spark, folder)))
 
 
 # ------------------------------------------------------------ stream semantics over the archive

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwatch.operators import messages as M
+from postwatch.operators.removals import erase_removed, removed_parts
 from postwatch.schema import KNOWN_TAGS
 from postwatch.sources import records as REC
-from postwatch.sources.tables import read_if_written
+from postwatch.sources.tables import LISTING_CAPTURES, POSTS, read_if_written, table_path
 
 
 def write_routed(messages: DataFrame, folder: str) -> None:
@@ -106,3 +107,24 @@ def write_metrics(
         messages.write.mode("append").parquet(path)
     else:
         raise ValueError("give path, or bootstrap_servers and topic")
+
+
+def write_to_topics(messages: DataFrame, *, path: str | None = None, bootstrap_servers: str | None = None) -> None:
+    """Sends each message to the topic that its column ``topic`` names, on a broker or as a folder ``topic=<name>`` of ``path``."""
+    if bootstrap_servers:
+        records = messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+    elif path:
+        messages.write.mode("append").partitionBy("topic").parquet(path)
+    else:
+        raise ValueError("give path or bootstrap_servers")
+
+
+def write_purged(posts: DataFrame, captures: DataFrame, folder: str) -> None:
+    """Writes both tables to an archive folder of their own, without the texts and authors that either shows as removed.
+
+    ``folder`` must be another one than the tables are read from.
+    """
+    removed = removed_parts(posts, captures)
+    erase_removed(posts, removed).write.mode("overwrite").parquet(table_path(folder, POSTS))
+    erase_removed(captures, removed).write.mode("overwrite").parquet(table_path(folder, LISTING_CAPTURES))
