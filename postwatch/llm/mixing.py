@@ -12,6 +12,7 @@ rates all along, so the steps run on one row for each distinct membership.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,9 @@ from postwatch.llm.storage import own_columns, stored, unused
 
 #: How far a document's own domain label is believed; the rest follows its text.
 TRUST = 0.9
-#: Gradient steps at most, and the miss of the totals, as a share of all tokens, at which they stop.
-STEPS, CLOSE = 25, 1e-4
+#: The steps end when the totals miss the targets by less than CLOSE of all tokens, or when a step
+#: brings them closer by less than GAIN of what is missing, as where no rates can meet the targets.
+CLOSE, GAIN = 1e-4, 0.01
 
 _BANDS = ("b_length", "b_word", "b_beyond")
 
@@ -111,9 +113,12 @@ def _solve(cells: DataFrame, own: str, bands: list[str], domains: list[str], tar
         return F.aggregate(past, F.lit(1.0), lambda r, s: F.greatest(
             F.lit(0.0), r + F.aggregate(F.zip_with("p", s, lambda p, v: p * v), F.lit(0.0), lambda a, b: a + b)))
 
-    for _ in range(STEPS):
+    before = math.inf
+    while True:
         misses = [w - h for w, h in zip(wanted, sums(F.col("t") * rate()))]
-        if sum(map(abs, misses)) <= CLOSE * sum(have):
+        miss = math.hypot(*misses)
+        if sum(map(abs, misses)) <= CLOSE * sum(have) or miss > before * (1 - GAIN):
             break
+        before = miss
         steps.append([pace * m / s if s else 0.0 for m, s in zip(misses, square)])
     return cells.select(own, *bands, rate().alias("rate"))
