@@ -27,6 +27,8 @@ WINDOW, STEP = 24, 12
 SIDE_BY_SIDE = 1024
 #: Clean and toxic texts that a model is fitted to, at most; which ones, a hash decides.
 MAX_TEXTS = (4_500, 1_500)
+#: Characters of a text that a model learns from, at most; where they start in a longer text, a hash decides.
+MAX_CHARACTERS = 50_000
 #: Windows of one text that a training step reads, at most; each step draws anew.
 STEP_WINDOWS = 48
 #: Words with a vector of their own: the most frequent ones that occur in so many training texts.
@@ -233,12 +235,14 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, steps: int = 400, batch: i
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a network to docs (doc_id, text) with labels (doc_id, toxic: 0 or 1; others are ignored).
 
-    Up to MAX_TEXTS texts of both classes are used.
+    Up to MAX_TEXTS texts of both classes are used, and MAX_CHARACTERS of each.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
     ranked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS[k]) for k in (0, 1)]
     chosen = F.broadcast(ranked[0].union(ranked[1]))
-    found: pd.DataFrame = (docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "toxic", "text")
+    spare = F.greatest(F.length("text") - MAX_CHARACTERS, F.lit(0))
+    part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int"), F.lit(MAX_CHARACTERS))
+    found: pd.DataFrame = (docs.select("doc_id", part.alias("text")).join(chosen, "doc_id").select("doc_id", "toxic", "text")
                            .orderBy("doc_id", "toxic", "text").limit(sum(MAX_TEXTS)).toPandas())
     return fit_toxicity(found["text"].fillna("").tolist(), found["toxic"].to_numpy())
 
