@@ -61,7 +61,8 @@ def first_within(posts: DataFrame, hours: float = 1.0) -> DataFrame:
     community (nulls first).
 
     The times to keep follow from ids and arrival times alone.  These are
-    worked out without texts, and then joined with the rows.
+    worked out without texts, and then joined with the rows.  Jobs run as soon
+    as this is called; their small tables go to the checkpoint folder.
     """
     horizon = int(hours * 3600 * 1_000_000)
     key = F.coalesce(F.concat(F.lit("="), F.col("id").cast("string")), F.lit(""))
