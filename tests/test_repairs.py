@@ -3,10 +3,13 @@
 import json
 import math
 import os
+import threading
 from collections import defaultdict
 from datetime import datetime
 from itertools import permutations
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +94,24 @@ def test_related_communities_equal_a_comparison_of_all_pairs(spark, broad):
     assert sorted(map(tuple, got.collect())) == sorted(want) and want
 
 
+def test_authors_of_many_communities_do_not_multiply_the_work(spark):
+    # Made-up posts: each of 400 authors writes in about half of 500 communities, no two in the same ones.
+    wrote = np.random.default_rng(5).random((500, 400)) < np.linspace(0.3, 0.7, 500)[:, None]
+    posts = spark.createDataFrame(pd.DataFrame([(f"c{c:03}", f"a{a}") for c, a in np.argwhere(wrote)], columns=["community", "author"]))
+    sizes, shared = wrote.sum(1), wrote.astype(int) @ wrote.T.astype(int)
+    similarity = shared / (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(similarity, -1)
+    want = [(f"c{a:03}", i, f"c{b:03}", shared[a, b], similarity[a, b])
+            for a in range(500) for i, b in enumerate(np.argsort(-similarity[a], kind="stable")[:5], 1)]
+    late = threading.Timer(90, spark.sparkContext.cancelAllJobs)
+    late.start()
+    try:
+        got = related_communities(posts, broad=100).collect()
+    finally:
+        late.cancel()
+    assert sorted(map(tuple, got)) == want
+
+
 def test_flags_are_scored_by_the_other_posts(spark):
     posts = Q.dedup_posts(spark, ODD).collect()
     words = {p.id: {w for _, w in kept_tokens(" ".join(x for x in (p.title, p.self_text) if x is not None), True, 4, 30)} for p in posts}
