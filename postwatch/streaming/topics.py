@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-#: Messages that agree in these report the same window.
-REPORT = ["topic", "type", "window_start", "window_end"]
-
 
 def _changed() -> Callable:
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-        before = rows["content"].shift(fill_value=state.get[0] if state.exists else "")
-        state.update((rows["content"].iloc[-1],))
-        yield rows[rows["content"] != before].drop(columns="content")
+        last = dict(state.get[0]) if state.exists else {}
+        before = rows.groupby("_window")["_content"].shift()
+        before = before.where(before.notna(), rows["_window"].map(last))
+        last.update(zip(rows["_window"], rows["_content"]))
+        state.update((last,))
+        yield rows[rows["_content"] != before].drop(columns=["_hour", "_window", "_content"])
 
     return step
 
@@ -30,10 +30,17 @@ def without_repeats(messages: DataFrame) -> DataFrame:
     of its topic, type and window, a null equalling only a null.  Other
     content is a revision and stays.  Each topic must arrive in offset order;
     within a micro-batch any order will do.  State is one digest per
-    window and outlives restarts.  Run in append mode.
+    window and outlives restarts.  The windows of a metric that start in the same hour are
+    handled together, as a call for each window would take most of the time.
+    Run in append mode.
     """
     part = lambda c: F.coalesce(F.sha2(F.col(c).cast("binary"), 256), F.lit("-"))
-    keyed = messages.withColumn("content", F.concat(part("key"), part("value")))
-    return keyed.groupBy(*REPORT).applyInPandasWithState(
-        _changed(), messages.schema, "content string", "append", GroupStateTimeout.NoTimeout
+    micros = lambda c: F.coalesce(F.unix_micros(F.col(c).cast("timestamp")).cast("string"), F.lit("-"))
+    keyed = messages.select(
+        "*",
+        F.floor(F.unix_micros(F.col("window_start").cast("timestamp")) / 3_600_000_000).alias("_hour"),
+        F.concat_ws(" ", micros("window_start"), micros("window_end")).alias("_window"),
+        F.concat(part("key"), part("value")).alias("_content"))
+    return keyed.groupBy("topic", "type", "_hour").applyInPandasWithState(
+        _changed(), messages.schema, "last map<string, string>", "append", GroupStateTimeout.NoTimeout
     )

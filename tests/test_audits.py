@@ -122,6 +122,22 @@ def test_topic_reader_drops_repeats_across_restarts_and_keeps_revisions(spark, s
     assert_same_rows(spark_rows(got.select(*kept.columns)), spark_rows(kept))
 
 
+def test_topic_reader_handles_the_windows_of_an_hour_together(spark, scratch):
+    # Made-up messages: 1,200 windows of one hour, each sent three times; every second one is revised and then sent as at first.
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    start = F.timestamp_seconds(F.lit(1_717_200_000) + F.col("id") % 1200 * 3)
+    value = F.when((F.col("id") % 2 == 0) & F.col("id").between(1200, 2399), "revised").otherwise("first")
+    messages = spark.range(3600).select(
+        F.lit("made up").alias("topic"), F.col("id").alias("offset"), F.lit("COUNT_STREAM").alias("type"), start.alias("window_start"),
+        (start + F.expr("interval 3 seconds")).alias("window_end"), F.lit(None).cast("string").alias("key"), value.alias("value"))
+    for part in (F.col("offset") < 1800, F.col("offset") >= 1800):
+        messages.filter(part).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(messages.schema).parquet(landing)
+        run = S.run_available(without_repeats(stream), os.path.join(scratch, "ck"), path=out)
+        assert run.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == [*range(1200), *range(1200, 3600, 2)]
+
+
 def test_trending_words_equal_a_plain_count(spark):
     counts = Counter()
     for p in rows("posts"):
