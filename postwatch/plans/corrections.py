late_metric_corrections: find late posts and count words once

Symptom: the job shuffled many times what it read, and its plan grew until the driver ran out of memory.
Evidence: the plan had 459 exchanges, as every metric repeated the search for late posts and the counts, each time with whole texts. On the posts of sf0.1 it was stopped at 1,503 MB of driver memory (limit 1,500) after writing 52 MB of shuffle data.
Fix: lateness is worked out from the two times alone. The few windows to correct and their counts are stored once, and all metrics read them there. Spark broadcasts the table of windows only if its stored size is below the session's threshold. Words too rare for any message are dropped before that.
Effect: at 1 GB of input CPU 1038 -> 559 s, shuffle 5.02 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.74 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 3441 -> 1539 s, shuffle 25.99 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 4.28 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1054 -> 564 s, shuffle 4.96 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.74 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -2,13 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwatch.functions.time import window_of
 from postwatch.operators.lateness import with_lateness
-from postwatch.plans.tallies import KEYS, tallied_messages, tally
+from postwatch.plans.tallies import KEYS, WORD, tallied_messages, tally
 from postwatch.profiles import COARSE, Profile
+from postwatch.session import job_folder
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _touched_windows(posts: DataFrame, size: int, trigger_seconds: int, delay_seconds: int) -> DataFrame:
+    """The windows of every minute that holds a late post, with the arrival of their first late one as ``closed_at``.
+
+    A watermark never falls, so the posts of a window that arrive from then on are all late.
+    """
+    rows = with_lateness(posts.select("ts", "arrived_at"), size, trigger_seconds, delay_seconds)
+    closed = rows.filter("late").groupBy(F.col("window.start").alias("start")).agg(F.min("arrived_at").alias("closed_at"))
+    minute = window_of("start", 60)
+    step = F.make_dt_interval(secs=F.lit(size))
+    windows = closed.withColumn("minute", minute).withColumn(
+        "window_start", F.explode(F.sequence("minute.start", F.col("minute.end") - step, step)))
+    own = F.when(F.col("window_start") == F.col("start"), F.col("closed_at"))
+    return windows.groupBy("window_start").agg(F.min(own).alias("closed_at"))
 
 
 def late_corrections(posts: DataFrame, profile: Profile = COARSE, delay_seconds: int = 30, trigger_seconds: int = 3) -> DataFrame:
@@ -18,12 +41,20 @@ def late_corrections(posts: DataFrame, profile: Profile = COARSE, delay_seconds:
     profile lies within one.  Posts are tallied once, with and
     without the late ones, so a window whose posts were all late still has its
     empty message.
+
+    The touched windows and the tally are stored in the job's folder when this
+    is called.  So every metric reads the same counts, and Spark knows how
+    small the table of windows is before it plans the join with whole posts.
     """
-    rows = with_lateness(posts, profile.keyed_window, trigger_seconds, delay_seconds).drop("window", "watermark")
-    minute = window_of("ts", 60)["start"]
-    touched = rows.filter("late").select(minute.alias("minute")).distinct()
-    again = rows.withColumn("minute", minute).join(touched, "minute", "left_semi")
-    both = tally(again, profile, n=F.count(F.lit(1)), sent=F.count_if(~F.col("late")))
+    folder = job_folder(posts.sparkSession, "late-corrections")
+    size = profile.keyed_window
+    touched = _stored(_touched_windows(posts, size, trigger_seconds, delay_seconds), os.path.join(folder, "windows"))
+    again = posts.withColumn("window_start", window_of("ts", size)["start"]).join(touched, "window_start")
+    on_time = F.col("closed_at").isNull() | F.col("arrived_at").isNull() | (F.col("arrived_at") < F.col("closed_at"))
+    both = tally(again, profile, n=F.count(F.lit(1)), sent=F.count_if(on_time))
+    # A word that is too rare with the late posts is too rare without them.
+    both = both.filter((F.col("kind") != WORD) | (F.col("n") >= profile.min_word_count))
+    both = _stored(both, os.path.join(folder, "tally"))
     true = tallied_messages(both.select(*KEYS, "n"), profile)
     sent = tallied_messages(both.select(*KEYS, F.col("sent").alias("n")), profile)
     sent = sent.select("type", "window_start", F.col("value").alias("sent_value"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwatch.operators import audits as A
+from postwatch.operators.lateness import with_lateness
 from postwatch.plans import queries as Q
 from postwatch.plans.corrections import late_corrections
 from postwatch.plans.feeds import metrics_pipeline
@@ -175,6 +176,24 @@ def test_corrections_turn_the_sent_feed_into_the_true_one(spark):
     assert late_corrections(posts.withColumn("arrived_at", F.col("ts"))).count() == 0
 
 
+def test_corrections_read_the_posts_only_to_count_them(spark):
+    # Made-up posts, one a second, every tenth of which arrives two minutes late; ids repeat, and some values are missing.
+    start = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    made = [(f"p{i % 50}", start + timedelta(seconds=i), start + timedelta(seconds=i + 120 * (i % 10 == 0)), None if i % 7 == 0 else f"c{i % 3}", i % 5 == 0,
+             None if i % 4 == 0 else f"common words {i % 6}rare") for i in range(400)]
+    made.append(("no arrival", start + timedelta(seconds=5), None, "c1", False, "common words"))
+    posts = spark.createDataFrame(made, "id string, ts timestamp, arrived_at timestamp, community string, nsfw boolean, self_text string")
+    path = os.path.join(S.job_folder(spark, "made-up"), "posts")
+    posts.write.parquet(path)
+    posts = spark.read.parquet(path)
+    got = late_corrections(posts)
+    assert not {*got.inputFiles()} & {*posts.inputFiles()}
+    values = lambda df: {(r.type, r.window_start): r.value for r in df.collect()}
+    true, sent = values(metrics_pipeline(posts)), values(metrics_pipeline(with_lateness(posts).filter("not late")))
+    assert {(r.type, r.window_start): (r.value, r.sent_value) for r in got.collect()} == {k: (true[k], sent[k]) for k in true if true[k] != sent[k]} != {}
+    assert late_corrections(posts.limit(0)).count() == 0
+
+
 # Made-up records: the flag, the time, and what they are recovered as.
 FLAGS = {"true": True, '"TRUE"': True, '"Yes"': True, '"1"': True, "1": True, "0": False, '"no"': False, '"0"': False, '" yes"': None, "2": None, "1.0": None, '"on"': None, "[]": None}
 TIMES = {'"2024-06-01T10:00:00Z"': "2024-06-01 10:00:00", '"2024-06-01 10:00"': "2024-06-01 10:00:00", '"2024-06-01T10:00:30.25"': "2024-06-01 10:00:30.25",
