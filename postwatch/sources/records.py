stream_fine_feed: read and parse each raw record once

Symptom: the job read every micro-batch twice and parsed the JSON of each record twice.
Evidence: posts and quarantined records were decoded separately, each from the source. The stream reported 4,078 input rows for 2,039 records.
Fix: a record is decoded once, to a typed post or to its value and the reason why it was rejected. Posts and quarantine both come from that result, which is kept for the micro-batch in place of the posts alone.
Effect: at 1 GB of input CPU 692 -> 604 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2471 -> 1935 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 18.35 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 745 -> 584 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -105,19 +105,33 @@ def with_decoding(raw: DataFrame, field_map: dict[str, str] | None = None) -> Da
     return df.withColumn("reason", reason)
 
 
+def decode_records(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
+    """Every record once: a typed post where it decodes, else its ``value`` and the ``reason``.
+
+    ``decode_posts`` and ``quarantine_records`` also take the result in place
+    of raw records, so a job that needs both can keep it and parse each value
+    only once.
+    """
+    if {"record_ts", "reason"} <= {*raw.columns}:
+        return raw  # they are decoded already
+    d = with_decoding(raw, field_map)
+    v = F.col("v")
+    ts = J.as_string(J.field(v, _path("ts", field_map))).try_cast("timestamp")
+    # A rejected record may hold anything in place of the flag.
+    nsfw = F.try_variant_get(J.field(v, _path("nsfw", field_map)), "$", "boolean")
+    return _typed_posts(d, ts, nsfw, field_map, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), F.col("reason"))
+
+
 def decode_posts(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """Typed posts of the records that decode, with the record's position and broker time.
 
     Text fields are taken when they are JSON strings (escapes decoded,
     nothing trimmed), else null.
     """
-    d = with_decoding(raw, field_map).filter(F.col("reason").isNull())
-    v = F.col("v")
-    ts = J.as_string(J.field(v, _path("ts", field_map))).try_cast("timestamp")
-    return _typed_posts(d, ts, F.variant_get(J.field(v, _path("nsfw", field_map)), "$", "boolean"), field_map)
+    return decode_records(raw, field_map).filter(F.col("reason").isNull()).drop("value", "reason")
 
 
-def _typed_posts(d: DataFrame, ts: Column, nsfw: Column, field_map: dict[str, str] | None) -> DataFrame:
+def _typed_posts(d: DataFrame, ts: Column, nsfw: Column, field_map: dict[str, str] | None, *more: Column) -> DataFrame:
     v = F.col("v")
 
     def text(name: str) -> Column:
@@ -135,6 +149,7 @@ def _typed_posts(d: DataFrame, ts: Column, nsfw: Column, field_map: dict[str, st
         "partition",
         "offset",
         F.col("timestamp").alias("record_ts"),
+        *more,
     )
 
 
@@ -186,7 +201,7 @@ def error_message(reason: Column) -> Column:
 
 def quarantine_records(raw: DataFrame, field_map: dict[str, str] | None = None) -> DataFrame:
     """Every record that does not decode, unchanged, with a reason and an ERROR message."""
-    d = with_decoding(raw, field_map).filter(F.col("reason").isNotNull())
+    d = decode_records(raw, field_map).filter(F.col("reason").isNotNull())
     return d.select(
         "topic", "partition", "offset", "value", "reason", error_message(F.col("reason")).alias("message")
     )

@@ -26,7 +26,7 @@ from postwatch.operators.counts import folded_mentions
 from postwatch.operators.messages import collect_window
 from postwatch.plans.tallies import COMMUNITY, merge_tallies, tallied_messages, tally
 from postwatch.profiles import COARSE, FINE, Profile
-from postwatch.sources.records import decode_posts, quarantine_records
+from postwatch.sources.records import decode_posts, decode_records, quarantine_records
 from postwatch.sources.tables import read_if_written
 from postwatch.streaming.jobs import run_available
 
@@ -52,12 +52,12 @@ def tally_records(
     """As ``tally_posts`` for raw records, in windows over their broker time; those that don't decode go to ``quarantine``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(quarantine_records(batch), quarantine, batch_id)
-        posts = decode_posts(batch).select("record_ts", "community", "nsfw", "self_text").persist()
+        decoded = decode_records(batch).drop("id", "ts", "title", "author").persist()
         try:
-            _write_batch(tally(posts, profile, ts="record_ts"), state, batch_id)
+            _write_batch(quarantine_records(decoded), quarantine, batch_id)
+            _write_batch(tally(decode_posts(decoded), profile, ts="record_ts"), state, batch_id)
         finally:
-            posts.unpersist()
+            decoded.unpersist()
 
     return run_available(records, checkpoint, foreach_batch=write)
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from postwatch.plans import queries as Q
 from postwatch.plans.feeds import metrics_pipeline
 from postwatch.profiles import COARSE, FINE
-from postwatch.sources.records import decode_posts, quarantine_records, read_records
+from postwatch.schema import RECORDS_DDL
+from postwatch.sources.records import decode_posts, decode_records, quarantine_records, read_records
 from postwatch.streaming import complete as CP
 from postwatch.streaming import jobs as S
 from tests.conftest import data_folder
@@ -93,6 +95,25 @@ def test_records_reach_messages_or_quarantine_once_after_a_failure_between_the_t
     assert {start: sum(i["value"] for i in d["data"]) for (kind, start), d in data.items() if kind == "NSFW_COUNT_BATCH"} == rate
 
 
+def test_records_are_read_and_parsed_once(spark, scratch):
+    # Made-up records; the third has no flag, the fourth one that isn't a flag, and the last has no value.
+    text = ['{"id": "a", "community": "c", "nsfw": true, "ts": "2024-06-01T10:00:00Z", "self_text": "some words"}',
+            '{"id": "a", "community": "c", "nsfw": false, "ts": "2024-06-01T10:00:00Z", "self_text": null}',
+            '{"id": "b", "community": "c", "ts": "2024-06-01T10:00:00Z"}', '{"id": "b", "community": "c", "nsfw": "maybe", "ts": "2024-06-01T10:00:00Z"}', None]
+    records = spark.createDataFrame([(None, v and v.encode(), "t", 0, i, datetime(2024, 6, 1)) for i, v in enumerate(text)], RECORDS_DDL)
+    landing, state, quarantine, checkpoint = (os.path.join(scratch, p) for p in ("landing", "state", "quarantine", "ck"))
+    records.write.parquet(landing)
+    run = CP.tally_records(read_records(spark, ["t"], path=landing, streaming=True), state, quarantine, checkpoint)
+    assert sum(p.numInputRows for p in run.recentProgress) == len(text)
+    rejects = spark.read.parquet(quarantine)
+    assert {r.offset: (r.value and r.value.decode(), r.reason) for r in rejects.collect()} == {
+        2: (text[2], "missing_field"), 3: (text[3], "bad_field"), 4: (None, "null_value")}
+    tallied = {(r.kind, r.key): r.n for r in CP.read_tally(spark, state).collect()}
+    assert tallied == {("label", "NSFW"): 1, ("label", "NOT_NSFW"): 1, ("community", "c"): 2, ("word", "some"): 1, ("word", "words"): 1}
+    # Decoding in two steps gives the same rows.
+    assert_same_rows(spark_rows(decode_posts(decode_records(records))), spark_rows(decode_posts(records)))
+
+
 def test_mention_lists_count_posts_that_are_days_late(spark, scratch):
     table = pq.read_table(os.path.join(data_folder("odd"), "posts.parquet"))
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
